@@ -65,7 +65,7 @@ def parse_wire_time(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text as a date, else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def nan_to_null(c: Column | str) -> Column:
