@@ -92,68 +92,98 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.char_length(text) - F.char_length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def sentiment_score(text: Column, lexicon: Column) -> Column:
-    """The compound sentiment score of a text in [-1, 1], four decimals.
+def _shifted(arr: Column, n: Column, d: int) -> Column:
+    """``arr`` moved ``d`` places right (null-filled), same length: element i is arr[i-d]."""
+    return F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), d), arr), 1, n)
 
-    ``lexicon`` is a ``map<string,double>`` column, normally from :func:`lexicon_map`.
-    """
-    toks = tokens(text)
-    return _score_from_tokens(text, toks, lexicon)
 
+def _token_valence(x: Column, caps_differ: Column) -> Column:
+    """Valence of one token after the caps, intensifier and negation rules.
 
-def _score_from_tokens(text: Column, toks: Column, lexicon: Column) -> Column:
-    low = F.transform(toks, lambda t: F.lower(t))
-    n = F.size(toks)
-    caps = F.size(F.filter(toks, _is_caps))
-    caps_differ = (caps > 0) & (caps < n)
-    but_at = F.array_position(low, "but")        # 1-based, 0 when absent
+    ``x`` holds the lexicon value ``v`` (null for unknown tokens), the caps flag
+    and the three previous lower-cased tokens ``p1``..``p3``.  Only lambda
+    variables are referenced, so the expression is evaluated once per token.
+    """
     up, down, neg = (F.array(*[F.lit(w) for w in ws]) for ws in (INTENSIFIERS, DAMPENERS, NEGATIONS))
-    scales = F.array(*[F.lit(s) for s in DISTANCE_SCALE])
-    # One lexicon lookup per token; null marks an unknown token.
-    looked_up = F.transform(low, lambda w: F.try_element_at(lexicon, w))
-
-    def valence(x: Column, i: Column) -> Column:
-        token = F.element_at(toks, i + 1)
-        start = F.when(_is_caps(token) & caps_differ,
-                       F.when(x > 0, x + CAPS_BOOST).otherwise(x - CAPS_BOOST)).otherwise(x)
-
-        def modify(acc: Column, d: Column) -> Column:
-            # The token d places earlier may intensify, damp or negate the valence.
-            has = i >= d
-            prev = F.element_at(low, F.greatest(i + 1 - d, F.lit(1)))
-            step = (F.when(F.array_contains(up, prev), F.lit(BOOSTER_STEP))
-                    .when(F.array_contains(down, prev), F.lit(-BOOSTER_STEP))
-                    .otherwise(F.lit(0.0)))
-            boosted = acc + F.when(has, F.when(acc < 0, -step).otherwise(step)
-                                   * F.element_at(scales, d)).otherwise(F.lit(0.0))
-            return F.when(has & F.array_contains(neg, prev), boosted * NEGATION_FACTOR).otherwise(boosted)
-
-        v = F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), start, modify)
-        but_factor = (F.when(but_at == 0, F.lit(1.0))
-                      .when(i + 1 < but_at, F.lit(BEFORE_BUT))
-                      .when(i + 1 > but_at, F.lit(AFTER_BUT))
-                      .otherwise(F.lit(1.0)))
-        return F.when(x.isNull(), F.lit(0.0)).otherwise(v * but_factor)
-
-    total = F.aggregate(F.transform(looked_up, valence), F.lit(0.0), lambda acc, x: acc + x)
-    bangs = F.least(_count_char(text, "!"), F.lit(EXCLAIM_MAX))
-    quests = _count_char(text, "?")
+    v = x["v"]
+    start = F.when(x["caps"] & caps_differ,
+                   F.when(v > 0, v + CAPS_BOOST).otherwise(v - CAPS_BOOST)).otherwise(v)
+    previous = F.array(*[F.struct(x[f"p{d}"].alias("w"), F.lit(scale).alias("s"))
+                         for d, scale in enumerate(DISTANCE_SCALE, start=1)])
+
+    def modify(acc: Column, q: Column) -> Column:
+        w = q["w"]
+        step = (F.when(F.array_contains(up, w), F.lit(BOOSTER_STEP))
+                .when(F.array_contains(down, w), F.lit(-BOOSTER_STEP))
+                .otherwise(F.lit(0.0)))
+        boosted = acc + F.when(w.isNotNull(), F.when(acc < 0, -step).otherwise(step) * q["s"]).otherwise(0.0)
+        return F.when(F.coalesce(F.array_contains(neg, w), F.lit(False)), boosted * NEGATION_FACTOR
+                      ).otherwise(boosted)
+
+    return F.aggregate(previous, start, modify)
+
+
+def _total(vals: Column, caps: Column, low: Column, n: Column) -> Column:
+    """Sum of token valences, with the ``but`` rule applied by position."""
+    items = F.arrays_zip(vals.alias("v"), caps.alias("caps"), *[_shifted(low, n, d).alias(f"p{d}")
+                                                                  for d in (1, 2, 3)])
+    caps_count = F.size(F.filter(caps, lambda c: c))
+    zero = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("i"),
+                    F.array_position(low, "but").cast("int").alias("but"),
+                    ((caps_count > 0) & (caps_count < n)).alias("cd"))
+
+    def merge(acc: Column, x: Column) -> Column:
+        i = acc["i"] + 1
+        but = acc["but"]
+        factor = (F.when(but == 0, F.lit(1.0)).when(i < but, F.lit(BEFORE_BUT))
+                  .when(i > but, F.lit(AFTER_BUT)).otherwise(F.lit(1.0)))
+        add = F.when(x["v"].isNull(), F.lit(0.0)).otherwise(_token_valence(x, acc["cd"]) * factor)
+        return F.struct((acc["total"] + add).alias("total"), i.alias("i"), but.alias("but"), acc["cd"].alias("cd"))
+
+    return F.aggregate(items, zero, merge, lambda acc: acc["total"])
+
+
+def _compound(total: Column, bangs: Column, quests: Column) -> Column:
     emphasis = bangs * EXCLAIM_STEP + (F.when(quests > 3, F.lit(QUESTION_HEAVY))
                                        .when(quests > 1, quests * QUESTION_STEP)
                                        .otherwise(F.lit(0.0)))
-    return F.aggregate(F.array(total), F.lit(0.0), lambda _, t: _normalize(t, emphasis))
-
-
-def _normalize(total: Column, emphasis: Column) -> Column:
     s = (F.when(total > 0, total + emphasis)
          .when(total < 0, total - emphasis)
          .otherwise(F.lit(0.0)))
     return F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4)
 
 
+def sentiment_score(text: Column, lexicon: Column) -> Column:
+    """The compound sentiment score of a text in [-1, 1], four decimals, as one
+    Column.  :func:`add_sentiment` computes the same value in stages, which lets
+    Spark evaluate each intermediate array once; prefer it for large tables."""
+    toks = tokens(text)
+    low = F.transform(toks, lambda t: F.lower(t))
+    vals = F.transform(low, lambda w: F.try_element_at(lexicon, w))
+    caps = F.transform(toks, _is_caps)
+    total = _total(vals, caps, low, F.size(toks))
+    return _compound(total, F.least(_count_char(text, "!"), F.lit(EXCLAIM_MAX)), _count_char(text, "?"))
+
+
 def add_sentiment(df: DataFrame, lexicon: DataFrame | Column, *, text: Column | None = None,
                   out: str = "scores") -> DataFrame:
-    """Add a sentiment column scored from ``text`` (default: headline and body)."""
+    """Add a sentiment column scored from ``text`` (default: headline and body).
+
+    The work is split into projections (text, tokens, per-token arrays, score)
+    so each array is computed once per row and every lambda only reads its own
+    element.
+    """
     from shopquant.functions.text import review_text
     lex = lexicon if isinstance(lexicon, Column) else lexicon_map(lexicon)
-    return df.withColumn(out, sentiment_score(text if text is not None else review_text(), lex))
+    t = text if text is not None else review_text()
+    staged = (df.withColumn("__st", t)
+              .withColumn("__sk", tokens(F.col("__st")))
+              .withColumn("__sb", F.least(_count_char(F.col("__st"), "!"), F.lit(EXCLAIM_MAX)))
+              .withColumn("__sq", _count_char(F.col("__st"), "?"))
+              .withColumn("__sl", F.transform("__sk", lambda w: F.lower(w)))
+              .withColumn("__sc", F.transform("__sk", _is_caps))
+              .withColumn("__sv", F.transform("__sl", lambda w: F.try_element_at(lex, w)))
+              .withColumn("__sn", F.size("__sl")))
+    total = _total(F.col("__sv"), F.col("__sc"), F.col("__sl"), F.col("__sn"))
+    return (staged.withColumn(out, _compound(total, F.col("__sb"), F.col("__sq")))
+            .drop("__st", "__sk", "__sb", "__sq", "__sl", "__sc", "__sv", "__sn"))

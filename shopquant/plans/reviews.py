@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopquant.functions.parse import nan_to_null
-from shopquant.functions.sentiment import lexicon_map, sentiment_score, tokens
+from shopquant.functions.sentiment import add_sentiment, lexicon_map, tokens
 from shopquant.functions.text import review_text
 from shopquant.operators.topk import top_k
 from shopquant.schemas import REVIEW_TABLE_COLUMNS
@@ -165,7 +165,8 @@ def review_text_compose(store: DataFrame) -> DataFrame:
 
 def review_sentiment_score(store: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each review's sentiment in [-1, 1] from its headline and body."""
-    return store.select("review_id", sentiment_score(review_text(), lexicon_map(lexicon)).alias("scores"))
+    return add_sentiment(store.select("review_id", "review_headline", "review_body"), lexicon).select(
+        "review_id", "scores")
 
 
 def lexicon_token_hits(store: DataFrame, lexicon: DataFrame) -> DataFrame:

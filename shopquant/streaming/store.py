@@ -1,0 +1,42 @@
+"""Micro-batch stores: idempotent per-batch folders plus a committed-batch reader."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+from shopquant.session import list_dirs, path_exists
+
+_BATCH = re.compile(r"^batch=(\d+)$")
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int, *, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch to ``root/batch=<id>``.  A replay of the same batch
+    overwrites the folder with the same rows, so the write is idempotent."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{root}/batch={batch_id}")
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for name in list_dirs(spark, root):
+        m = _BATCH.match(name)
+        if m and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All committed batches of a store, with a ``batch`` column."""
+    batches = committed_batches(spark, root)
+    if not batches:
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("batch", F.lit(None).cast("bigint"))
+    paths = [f"{root}/batch={b}" for b in batches]
+    df = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    if "batch" not in df.columns:
+        df = df.withColumn("batch", F.lit(None).cast("bigint"))
+    return df
