@@ -20,6 +20,7 @@ from shopquant.operators.keyed import pick_per_key, upsert_table
 from shopquant.operators.topk import top_k
 from shopquant.schemas import BAR_FIELDS, TICK_FIELDS, TICK_NUMERIC
 from shopquant.session import scratch_path, use_utc
+from shopquant.sources.files import EXACT_CSV_READ
 from shopquant.sources.tables import read_table
 
 BAR_TOPIC = "stockData"
@@ -85,6 +86,25 @@ def quote_messages(payloads: DataFrame, lines: DataFrame, kind: str) -> DataFram
     return rows.select("symbol", "fetched_at", F.lit(topic).alias("topic"), value.alias("value"))
 
 
+def title_case_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its first letter upper-cased and the rest lower-cased
+    (``stockCode`` becomes ``Stockcode``, ``tradingDate`` becomes ``Tradingdate``)."""
+    return df.toDF(*[c[:1].upper() + c[1:].lower() for c in df.columns])
+
+
+def backfill_frame(records: DataFrame) -> DataFrame:
+    """Bar records (see :func:`bar_records`) shaped as a backfill file: the response
+    fields plus the ticker as ``stockCode``, names title-cased."""
+    return title_case_columns(records.select(*BAR_RECORD_FIELDS, F.col("symbol").alias("stockCode")))
+
+
+def load_backfill(spark: SparkSession, path: str, table_root: str,
+                  order: list[Column] | None = None) -> DataFrame:
+    """Load backfill CSV files into the keyed bar table (upsert by symbol and date)."""
+    bars = read_backfill_bars(spark, path, order)
+    return upsert_table(spark, table_root, bars, ["symbol", "trading_date"])
+
+
 def bar_records(payloads: DataFrame) -> DataFrame:
     """Every data record of every bar response with its position, all symbols."""
     rows = payloads.where(F.col("kind") == "bars").select(
@@ -149,25 +169,23 @@ def read_landed_bars(spark: SparkSession, root: str) -> DataFrame:
     return pick_per_key(typed, ["symbol", "trading_date"], ["__landed"], latest=True).drop("__landed")
 
 
-def read_backfill_bars(spark: SparkSession, path: str, order: list[str] | None = None) -> DataFrame:
+def read_backfill_bars(spark: SparkSession, path: str, order: list[Column] | None = None) -> DataFrame:
     """Backfill CSV files (header, columns in any order) as typed bars.
 
-    Columns are matched by name.  ``order`` names optional columns of the files
-    that rank copies of one symbol and trading date (greatest wins).
+    Columns are matched by name, so extra columns and any column order are
+    fine.  ``order`` are expressions over the raw file columns ranking copies of
+    one symbol and trading date (greatest wins); without it the choice among
+    copies is left to the values.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = [F.col(src).alias(dst) for src, dst in BACKFILL_TO_TABLE.items()]
-    extra = [F.col(c) for c in (order or [])]
-    typed = raw.select(*cols, *extra).select(
+    raw = spark.read.options(**EXACT_CSV_READ).csv(path)
+    ranks = [o.alias(f"__r{i}") for i, o in enumerate(order or [F.lit(0)])]
+    typed = raw.select(*[F.col(src).alias(dst) for src, dst in BACKFILL_TO_TABLE.items()], *ranks).select(
         "symbol", parse_date(F.substring("trading_date", 1, 10)).alias("trading_date"),
         *[parse_decimal(c).alias(c) for c in ("high", "low", "open", "close")],
-        parse_long("volume").alias("volume"), *(order or []))
+        parse_long("volume").alias("volume"), *[f"__r{i}" for i in range(len(ranks))])
     typed = typed.where(F.col("symbol").isNotNull() & F.col("trading_date").isNotNull())
-    if order:
-        typed = pick_per_key(typed, ["symbol", "trading_date"], order, latest=True).drop(*order)
-    else:
-        typed = pick_per_key(typed, ["symbol", "trading_date"], [F.lit(0)], latest=True)
-    return typed.select(*BAR_FIELDS)
+    rank_names = [f"__r{i}" for i in range(len(ranks))]
+    return pick_per_key(typed, ["symbol", "trading_date"], rank_names, latest=True).select(*BAR_FIELDS)
 
 
 def bar_table_from_quotes(spark: SparkSession, payloads: DataFrame, lines: DataFrame, landing_root: str,
