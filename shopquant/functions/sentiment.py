@@ -18,13 +18,14 @@ The method follows the rule-based scorer of Hutto and Gilbert ("VADER", ICWSM
 7. The score is ``s / sqrt(s^2 + ALPHA)``, rounded to four decimals.
 
 No row leaves the JVM: tokenization uses ``split``/``transform``/``filter``,
-the lexicon becomes a constant map folded into the plan, and the sum is an
-``aggregate``.  That keeps scoring a narrow, shuffle-free projection that works
+the lexicon becomes a constant hash table folded into the plan, and the sum
+is an ``aggregate``.  That keeps scoring a narrow, shuffle-free projection that works
 the same on a batch table and on an append-mode stream.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -45,36 +46,70 @@ EXCLAIM_STEP, EXCLAIM_MAX = 0.292, 4
 QUESTION_STEP, QUESTION_HEAVY = 0.18, 0.96
 ALPHA = 15.0
 
-# The lexicon is folded into the plan as a constant map; larger word lists
-# should be split or scored with a broadcast join instead.
+# The lexicon is folded into the plan as a constant hash table of this many
+# words at most; a larger word list should be joined instead.
 MAX_INLINE_LEXICON = 50_000
 
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 EDGE_PUNCTUATION = r"^\p{Punct}+|\p{Punct}+$"
 
 
-def lexicon_map(lexicon: DataFrame | dict[str, float] | Iterable[tuple[str, float]]) -> Column:
-    """A constant ``map<string,double>`` column built from a (token, valence) table.
+class Lexicon:
+    """A (token, valence) table folded into the plan as a constant hash table.
+
+    Tokens are spread over ``buckets`` maps by Spark's own ``hash`` of the token,
+    so a lookup is one hash, one array index and a scan of a bucket holding
+    about one entry - instead of a scan of the whole word list.
+    """
+
+    def __init__(self, pairs: dict[str, float], buckets: dict[int, dict[str, float]], size: int):
+        self.pairs = pairs
+        self.size = size
+        table = [buckets.get(i, {}) for i in range(size)]
+        self._table = F.from_json(F.lit(json.dumps(table)), "array<map<string,double>>")
+
+    def _bucket(self, w: Column) -> Column:
+        return F.element_at(self._table, F.pmod(F.hash(w), F.lit(self.size)) + 1)
+
+    def valence(self, w: Column) -> Column:
+        """The word's valence, null when it is not in the lexicon."""
+        return F.try_element_at(self._bucket(w), w)
+
+    def contains(self, w: Column) -> Column:
+        return F.coalesce(F.map_contains_key(self._bucket(w), w), F.lit(False))
+
+
+def lexicon_map(lexicon: DataFrame | dict[str, float] | Iterable[tuple[str, float]] | Lexicon) -> Lexicon:
+    """Build a :class:`Lexicon` from a (token, valence) table, a dict or pairs.
 
     The table is small by contract (a word list); its size is checked before it is
-    brought to the driver.
+    brought to the driver, and Spark computes the bucket of every token.
     """
+    if isinstance(lexicon, Lexicon):
+        return lexicon
     if isinstance(lexicon, DataFrame):
+        spark = lexicon.sparkSession
         n = lexicon.count()
         if n > MAX_INLINE_LEXICON:
             raise ValueError(f"lexicon has {n} entries; at most {MAX_INLINE_LEXICON} are inlined")
-        pairs = [(r[0], float(r[1])) for r in lexicon.select("token", "valence").collect()
-                 if r[0] is not None and r[1] is not None]
-    elif isinstance(lexicon, dict):
-        pairs = list(lexicon.items())
+        frame = lexicon.select("token", "valence")
     else:
-        pairs = list(lexicon)
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    flat = []
-    for token, valence in sorted(dict(pairs).items()):
-        flat += [F.lit(token), F.lit(float(valence))]
-    return F.create_map(*flat)
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
+        pairs = list(lexicon.items()) if isinstance(lexicon, dict) else list(lexicon)
+        frame = spark.createDataFrame(pairs or [("", 0.0)], "token string, valence double")
+        if not pairs:
+            frame = frame.limit(0)
+        n = len(pairs)
+    size = 1
+    while size < max(n, 1):
+        size *= 2
+    rows = frame.where(F.col("token").isNotNull() & F.col("valence").isNotNull()).select(
+        "token", "valence", F.pmod(F.hash("token"), F.lit(size)).alias("b")).collect()
+    buckets: dict[int, dict[str, float]] = {}
+    for r in rows:
+        buckets.setdefault(r["b"], {})[r["token"]] = float(r["valence"])
+    return Lexicon({r["token"]: float(r["valence"]) for r in rows}, buckets, size)
 
 
 def tokens(text: Column) -> Column:
@@ -124,23 +159,29 @@ def _token_valence(x: Column, caps_differ: Column) -> Column:
 
 
 def _total(vals: Column, caps: Column, low: Column, n: Column) -> Column:
-    """Sum of token valences, with the ``but`` rule applied by position."""
+    """Sum of token valences, with the ``but`` rule applied by position.
+
+    Unknown tokens score 0 and take no rules, so only lexicon words (with their
+    position and the three tokens before them) enter the rule aggregate.
+    """
     items = F.arrays_zip(vals.alias("v"), caps.alias("caps"), *[_shifted(low, n, d).alias(f"p{d}")
-                                                                  for d in (1, 2, 3)])
+                                                                  for d in (1, 2, 3)],
+                         F.sequence(F.lit(1), F.greatest(n, F.lit(1))).alias("i"))
+    known = F.filter(items, lambda x: x["v"].isNotNull())
     caps_count = F.size(F.filter(caps, lambda c: c))
-    zero = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("i"),
+    zero = F.struct(F.lit(0.0).alias("total"),
                     F.array_position(low, "but").cast("int").alias("but"),
                     ((caps_count > 0) & (caps_count < n)).alias("cd"))
 
     def merge(acc: Column, x: Column) -> Column:
-        i = acc["i"] + 1
+        i = x["i"]
         but = acc["but"]
         factor = (F.when(but == 0, F.lit(1.0)).when(i < but, F.lit(BEFORE_BUT))
                   .when(i > but, F.lit(AFTER_BUT)).otherwise(F.lit(1.0)))
-        add = F.when(x["v"].isNull(), F.lit(0.0)).otherwise(_token_valence(x, acc["cd"]) * factor)
-        return F.struct((acc["total"] + add).alias("total"), i.alias("i"), but.alias("but"), acc["cd"].alias("cd"))
+        add = _token_valence(x, acc["cd"]) * factor
+        return F.struct((acc["total"] + add).alias("total"), but.alias("but"), acc["cd"].alias("cd"))
 
-    return F.aggregate(items, zero, merge, lambda acc: acc["total"])
+    return F.aggregate(known, zero, merge, lambda acc: acc["total"])
 
 
 def _compound(total: Column, bangs: Column, quests: Column) -> Column:
@@ -153,19 +194,19 @@ def _compound(total: Column, bangs: Column, quests: Column) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4)
 
 
-def sentiment_score(text: Column, lexicon: Column) -> Column:
+def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     """The compound sentiment score of a text in [-1, 1], four decimals, as one
     Column.  :func:`add_sentiment` computes the same value in stages, which lets
     Spark evaluate each intermediate array once; prefer it for large tables."""
     toks = tokens(text)
     low = F.transform(toks, lambda t: F.lower(t))
-    vals = F.transform(low, lambda w: F.try_element_at(lexicon, w))
+    vals = F.transform(low, lexicon_map(lexicon).valence)
     caps = F.transform(toks, _is_caps)
     total = _total(vals, caps, low, F.size(toks))
     return _compound(total, F.least(_count_char(text, "!"), F.lit(EXCLAIM_MAX)), _count_char(text, "?"))
 
 
-def add_sentiment(df: DataFrame, lexicon: DataFrame | Column, *, text: Column | None = None,
+def add_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, *, text: Column | None = None,
                   out: str = "scores") -> DataFrame:
     """Add a sentiment column scored from ``text`` (default: headline and body).
 
@@ -174,7 +215,7 @@ def add_sentiment(df: DataFrame, lexicon: DataFrame | Column, *, text: Column |
     element.
     """
     from shopquant.functions.text import review_text
-    lex = lexicon if isinstance(lexicon, Column) else lexicon_map(lexicon)
+    lex = lexicon_map(lexicon)
     t = text if text is not None else review_text()
     staged = (df.withColumn("__st", t)
               .withColumn("__sk", tokens(F.col("__st")))
@@ -182,7 +223,7 @@ def add_sentiment(df: DataFrame, lexicon: DataFrame | Column, *, text: Column |
               .withColumn("__sq", _count_char(F.col("__st"), "?"))
               .withColumn("__sl", F.transform("__sk", lambda w: F.lower(w)))
               .withColumn("__sc", F.transform("__sk", _is_caps))
-              .withColumn("__sv", F.transform("__sl", lambda w: F.try_element_at(lex, w)))
+              .withColumn("__sv", F.transform("__sl", lex.valence))
               .withColumn("__sn", F.size("__sl")))
     total = _total(F.col("__sv"), F.col("__sc"), F.col("__sl"), F.col("__sn"))
     return (staged.withColumn(out, _compound(total, F.col("__sb"), F.col("__sq")))

@@ -147,7 +147,7 @@ def land_bar_messages(messages: DataFrame, root: str, max_rows_per_file: int = 1
     newest = pick_per_key(rows, ["Symbol", "__key_day"], ["fetched_at"], latest=True)
     out = newest.select(*LANDED_BAR_HEADER, F.year("fetched_at").alias("year"),
                         F.month("fetched_at").alias("month"), F.dayofmonth("fetched_at").alias("day"))
-    (out.repartition("year", "month", "day").write.mode("append")
+    (out.write.mode("append")
      .option("header", True).option("maxRecordsPerFile", max_rows_per_file)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("year", "month", "day").csv(root))

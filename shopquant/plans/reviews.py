@@ -172,17 +172,19 @@ def review_sentiment_score(store: DataFrame, lexicon: DataFrame) -> DataFrame:
 def lexicon_token_hits(store: DataFrame, lexicon: DataFrame) -> DataFrame:
     """How often each lexicon word occurs in review text, and in how many reviews.
 
-    Only tokens found in the (inlined) lexicon are exploded, and both counts are
-    summed per token with map-side combining, so the shuffle carries at most one
-    row per lexicon word per task.
+    Only tokens found in the (inlined, hashed) lexicon are kept; each row emits
+    its distinct words with their number of occurrences, so both counts come
+    from one explode and are summed per word with map-side combining - the
+    shuffle carries at most one row per lexicon word per task.
     """
     lex = lexicon_map(lexicon)
     toks = F.transform(tokens(review_text()), lambda t: F.lower(t))
-    hits = store.select(F.filter(toks, lambda t: F.map_contains_key(lex, t)).alias("__hits"))
-    per_token = (hits.select(F.explode("__hits").alias("token"), F.lit(1).alias("h"), F.lit(0).alias("r"))
-                 .unionByName(hits.select(F.explode(F.array_distinct("__hits")).alias("token"),
-                                          F.lit(0).alias("h"), F.lit(1).alias("r")))
-                 .groupBy("token").agg(F.sum("h").alias("hits"), F.sum("r").alias("reviews")))
+    hits = store.select(F.filter(toks, lex.contains).alias("__hits"))
+    counted = (hits.select(F.inline(F.transform(
+                   F.array_distinct("__hits"),
+                   lambda t: F.struct(t.alias("token"),
+                                      F.size(F.filter("__hits", lambda x: x == t)).alias("h"))))))
+    per_token = counted.groupBy("token").agg(F.sum("h").alias("hits"), F.count(F.lit(1)).alias("reviews"))
     return (lexicon.select("token", "valence").join(per_token, on="token", how="left")
             .select("token", "valence",
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
