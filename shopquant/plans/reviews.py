@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from shopquant.functions.parse import nan_to_null
 from shopquant.functions.sentiment import add_sentiment, lexicon_map, tokens
 from shopquant.functions.text import review_text
-from shopquant.operators.topk import top_k
+from shopquant.operators.topk import top_k, top_k_per_group
 from shopquant.schemas import REVIEW_TABLE_COLUMNS
 from shopquant.session import use_utc
 from shopquant.sources.tables import read_table
@@ -32,12 +32,15 @@ def recent_cutoff(as_of: dt.date | str, days: int = DEFAULT_DAYS) -> Column:
     """Midnight ``days`` before ``as_of`` as a zone-less timestamp literal."""
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
-    return F.lit(dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())).cast("timestamp_ntz")
+    cutoff = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
+    return F.expr(f"TIMESTAMP_NTZ '{cutoff:%Y-%m-%d %H:%M:%S}'")
 
 
 def is_recent(as_of: dt.date | str, days: int = DEFAULT_DAYS, ts: str = "datetime_occured") -> Column:
-    """Rows strictly after midnight ``days`` before ``as_of``; no upper bound; null never."""
-    return F.coalesce(F.col(ts) > recent_cutoff(as_of, days), F.lit(False))
+    """Rows strictly after midnight ``days`` before ``as_of``; no upper bound.  A null
+    time gives null, which both ``where`` and ``when`` treat as not recent; the bare
+    comparison lets the filter reach the Parquet scan."""
+    return F.col(ts) > recent_cutoff(as_of, days)
 
 
 def _score_units(c: Column) -> Column:
@@ -82,25 +85,26 @@ def review_leaderboards(store: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
     """The four product leaderboards in one pass over the table.
 
     One aggregate computes all-time and recent means side by side (conditional
-    aggregation), and the four top-k branches share its exchange.
+    aggregation, one shuffle).  Each product then yields one candidate row per
+    report, and a per-report top-k keeps ten rows per report and task before the
+    final small shuffle.
     """
     recent = is_recent(as_of, days)
     agg = store.groupBy("product_id").agg(*_mean_parts(), *_mean_parts(recent, "_recent"))
-    all_time = agg.select("product_id", *_means())
-    recent_means = agg.where(F.col("reviews_recent") > 0).select("product_id", *_means("_recent"))
-    pid = F.col("product_id").asc_nulls_last()
-    reports = []
-    for name, source, metric in [("rating_all", all_time, "avg_rating"),
-                                 ("scores_all", all_time, "avg_scores"),
-                                 ("rating_recent", recent_means, "avg_rating"),
-                                 ("scores_recent", recent_means, "avg_scores")]:
-        ranked = top_k(source, [F.col(metric).desc_nulls_last(), pid], k)
-        reports.append(ranked.select(F.lit(name).alias("report"), "rank", "product_id",
-                                     "avg_scores", "avg_rating"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    means = agg.select("product_id", *[c.alias(f"{c_name}") for c, c_name in zip(_means(), ("a_s", "a_r", "n"))],
+                       *[c.alias(f"{c_name}") for c, c_name in zip(_means("_recent"), ("r_s", "r_r", "rn"))])
+    reports = [("rating_all", "a_s", "a_r", "a_r", None), ("scores_all", "a_s", "a_r", "a_s", None),
+               ("rating_recent", "r_s", "r_r", "r_r", "rn"), ("scores_recent", "r_s", "r_r", "r_s", "rn")]
+    candidates = F.array(*[
+        F.when(F.lit(True) if cnt is None else F.col(cnt) > 0,
+               F.struct(F.lit(name).alias("report"), F.col(s_col).alias("avg_scores"),
+                        F.col(r_col).alias("avg_rating"), F.col(metric).alias("metric")))
+        for name, s_col, r_col, metric, cnt in reports])
+    rows = (means.select("product_id", F.explode(candidates).alias("c")).where(F.col("c").isNotNull())
+            .select(F.col("c.report").alias("report"), "product_id", "c.avg_scores", "c.avg_rating", "c.metric"))
+    order = [F.col("metric").desc_nulls_last(), F.col("product_id").asc_nulls_last()]
+    top = top_k_per_group(rows, ["report"], order, k)
+    return top.select("report", "rank", "product_id", "avg_scores", "avg_rating")
 
 
 def review_product_history(store: DataFrame, product_id: str = "17", k: int = TOP) -> DataFrame:
