@@ -126,3 +126,13 @@ def upsert_table(spark: SparkSession, root: str, changes: DataFrame, keys: Seque
     merged = changes if base is None else upsert(base, changes, keys)
     path = write_version(merged, root)
     return spark.read.parquet(path)
+
+
+def reset_table(spark: SparkSession, name: str, schema, location: str) -> DataFrame:
+    """Drop and recreate an empty Parquet table ``name`` at ``location`` (for a
+    fresh keyed table; :func:`upsert_table` keeps it one row per key)."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
+    return spark.table(name)

@@ -50,3 +50,26 @@ def read_symbol_file(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(F.col("value").alias("line"),
                                          F.monotonically_increasing_id().alias("__pos"))
     return lines.select(F.row_number().over(Window.orderBy("__pos")).cast("bigint").alias("line_no"), "line")
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file or folder with a header and inferred column types (an extra pass
+    over the data; prefer an explicit schema for recurring jobs)."""
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``(file_name, line_no, line)``.
+
+    ``line_no`` increases with the position of the line in its file (the byte
+    offset of the file split, then the position inside the split); it orders a
+    file's lines but is not dense.  The first line of a file has the smallest
+    ``line_no``.  Files are split across tasks like any text source.
+    """
+    from pyspark.sql import functions as F
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("__pos"),
+        F.col("value").alias("line"))
+    return raw.select("file_name", (F.col("__block") * F.lit(1 << 24) + F.col("__pos")).alias("line_no"), "line")
