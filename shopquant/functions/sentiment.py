@@ -206,13 +206,40 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     return _compound(total, F.least(_count_char(text, "!"), F.lit(EXCLAIM_MAX)), _count_char(text, "?"))
 
 
+def _total_by_position(vals: str, caps: str, low: str, n: str) -> Column:
+    """:func:`_total` over staged array columns, visiting only lexicon words.
+
+    The lambdas read the staged columns by position; since every staged column
+    is referenced more than once, Spark keeps them as materialized columns of the
+    previous projection, so each array is built once per row.
+    """
+    v_arr, c_arr, l_arr = F.col(vals), F.col(caps), F.col(low)
+    positions = F.filter(F.sequence(F.lit(1), F.greatest(F.col(n), F.lit(1))),
+                         lambda i: (i <= F.col(n)) & F.try_element_at(v_arr, i).isNotNull())
+    caps_count = F.size(F.filter(c_arr, lambda c: c))
+    zero = F.struct(F.lit(0.0).alias("total"), F.array_position(l_arr, "but").cast("int").alias("but"),
+                    ((caps_count > 0) & (caps_count < F.col(n))).alias("cd"))
+
+    def merge(acc: Column, i: Column) -> Column:
+        x = F.struct(F.element_at(v_arr, i).alias("v"), F.element_at(c_arr, i).alias("caps"),
+                     *[F.when(i > d, F.element_at(l_arr, F.greatest(i - d, F.lit(1)))).alias(f"p{d}")
+                       for d in (1, 2, 3)])
+        but = acc["but"]
+        factor = (F.when(but == 0, F.lit(1.0)).when(i < but, F.lit(BEFORE_BUT))
+                  .when(i > but, F.lit(AFTER_BUT)).otherwise(F.lit(1.0)))
+        add = _token_valence(x, acc["cd"]) * factor
+        return F.struct((acc["total"] + add).alias("total"), but.alias("but"), acc["cd"].alias("cd"))
+
+    return F.aggregate(positions, zero, merge, lambda acc: acc["total"])
+
+
 def add_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, *, text: Column | None = None,
                   out: str = "scores") -> DataFrame:
     """Add a sentiment column scored from ``text`` (default: headline and body).
 
     The work is split into projections (text, tokens, per-token arrays, score)
-    so each array is computed once per row and every lambda only reads its own
-    element.
+    so each array is computed once per row; the rule aggregate then visits only
+    the positions of lexicon words.
     """
     from shopquant.functions.text import review_text
     lex = lexicon_map(lexicon)
@@ -222,9 +249,10 @@ def add_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, *, text: Column |
               .withColumn("__sb", F.least(_count_char(F.col("__st"), "!"), F.lit(EXCLAIM_MAX)))
               .withColumn("__sq", _count_char(F.col("__st"), "?"))
               .withColumn("__sl", F.transform("__sk", lambda w: F.lower(w)))
-              .withColumn("__sc", F.transform("__sk", _is_caps))
-              .withColumn("__sv", F.transform("__sl", lex.valence))
-              .withColumn("__sn", F.size("__sl")))
-    total = _total(F.col("__sv"), F.col("__sc"), F.col("__sl"), F.col("__sn"))
+              .withColumn("__sn", F.size("__sk")))
+    staged = (staged.withColumn("__sc", F.transform(
+                  "__sk", lambda w, i: (w != F.element_at(F.col("__sl"), i + 1)) & (w == F.upper(w))))
+              .withColumn("__sv", F.transform("__sl", lex.valence)))
+    total = _total_by_position("__sv", "__sc", "__sl", "__sn")
     return (staged.withColumn(out, _compound(total, F.col("__sb"), F.col("__sq")))
             .drop("__st", "__sk", "__sb", "__sq", "__sl", "__sc", "__sv", "__sn"))

@@ -71,9 +71,9 @@ def test_rules_against_python(spark):
     texts = ["very good but bad!!", "The GOOD, the BAD??", "I don't really love it", "never so bad???",
              "slightly good", "GOOD GOOD", "not not good", "crisp CRISP food", "hate it but love it but no",
              "a b good", "...good...", "good!!!!!!", "bad?", "extremely   bad\tand\nnot good", "BUT good"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    df = spark.createDataFrame([(t,) for t in texts + ["", "!!", "a"]], "t string")
     got = {r.t: r.scores for r in add_sentiment(df, lexicon_map(lex), text=F.col("t")).collect()}
-    for t in texts:
+    for t in texts + ["", "!!", "a"]:
         assert got[t] == pytest.approx(round(py_score(t, lex), 4), abs=1e-4), t
 
 
