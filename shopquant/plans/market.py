@@ -238,6 +238,28 @@ def symbol_daily_change(bars: DataFrame) -> DataFrame:
                       F.when(ok, F.try_divide(change, F.col("prev_close")) * 100).alias("change_pct"))
 
 
+def volume_anomalies(bars: DataFrame, factor: float = 3.0, lookback: int = 20, min_history: int = 5) -> DataFrame:
+    """Bars whose volume exceeds ``factor`` times the median volume of the same
+    ticker's previous ``lookback`` bars (at least ``min_history`` of them).
+
+    The previous volumes are gathered over a sliding frame of a per-ticker
+    window (at most ``lookback`` values, one row per trading day) and their
+    median is taken from the sorted list.
+    """
+    w = Window.partitionBy("symbol").orderBy("trading_date").rowsBetween(-lookback, -1)
+    hist = F.array_sort(F.collect_list("volume").over(w))
+    out = bars.select("symbol", "trading_date", "volume", hist.alias("__hist"))
+    h = F.col("__hist")
+    n = F.size(h)
+    median = F.when(n == 0, F.lit(None).cast("double")).when(
+        n % 2 == 1, F.try_element_at(h, ((n + 1) / 2).cast("int")).cast("double")).otherwise(
+        (F.try_element_at(h, (n / 2).cast("int")) + F.try_element_at(h, (n / 2 + 1).cast("int"))) / 2.0)
+    out = out.select("symbol", "trading_date", "volume", median.alias("median_volume"), n.alias("__history"))
+    return (out.where((F.col("__history") >= min_history) & (F.col("volume") > F.col("median_volume") * factor))
+            .select("symbol", "trading_date", "volume", "median_volume",
+                    (F.col("volume") / F.col("median_volume")).alias("ratio")))
+
+
 # ------------------------------------------------------------------ ticks
 
 def decode_ticks(feed: DataFrame) -> DataFrame:
@@ -345,6 +367,15 @@ SELECT symbol, trading_date, close, prev_close,
 FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trading_date) AS prev_close FROM ({BARS_SQL}))
 """
 
+SYMBOL_VOLUME_ANOMALIES_SQL = f"""
+SELECT symbol, trading_date, volume, median_volume, volume / median_volume AS ratio FROM (
+  SELECT symbol, trading_date, volume,
+         median(volume) OVER (PARTITION BY symbol ORDER BY trading_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS median_volume,
+         count(volume) OVER (PARTITION BY symbol ORDER BY trading_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS history
+  FROM ({BARS_SQL}))
+WHERE history >= 5 AND volume > median_volume * 3.0
+"""
+
 _TICK_NUM = r"CASE WHEN regexp_matches(trim(coalesce(split_part(v, ',', {i}), '')), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AND len(string_split(v, ',')) >= {i} THEN TRY_CAST(trim(split_part(v, ',', {i})) AS DOUBLE) END AS {n}"
 
 TICK_CSV_DECODE_SQL = "SELECT \"partition\", \"offset\", arrival, split_part(v, ',', 1) AS symbol, " + ", ".join(
@@ -437,3 +468,7 @@ def run_tick_csv_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_tick_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     (feed,) = _tables(spark, data_dir, "tick_feed")
     return tick_daily_bars(tick_documents(decode_ticks(feed)))
+
+
+def run_symbol_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume_anomalies(_bars(spark, data_dir))

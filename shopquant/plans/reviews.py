@@ -195,6 +195,22 @@ def lexicon_token_hits(store: DataFrame, lexicon: DataFrame) -> DataFrame:
                     F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews")))
 
 
+def review_rating_trend(store: DataFrame) -> DataFrame:
+    """Weekly review count and mean rating per product (weeks start on Monday),
+    with the change from the product's previous week that had reviews.
+
+    The week aggregate combines map-side; the change is a window per product
+    over its weeks, one row per active week.
+    """
+    from pyspark.sql import Window
+    rows = store.where(F.col("datetime_occured").isNotNull())
+    weekly = rows.groupBy("product_id", F.to_date(F.date_trunc("week", "datetime_occured")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg(nan_to_null(F.col("star_rating"))).alias("avg_rating"))
+    prev = F.lag("avg_rating").over(Window.partitionBy("product_id").orderBy("week_start"))
+    return weekly.select("product_id", "week_start", "reviews", "avg_rating", prev.alias("prev_avg_rating"),
+                         (F.col("avg_rating") - prev).alias("rating_change"))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _MEANS_SQL = """
@@ -250,6 +266,15 @@ WITH c AS (SELECT product_id, CASE WHEN isnan(star_rating) THEN NULL ELSE star_r
 SELECT product_id, star, reviews, reviews / sum(reviews) OVER (PARTITION BY product_id) AS share FROM c
 """
 
+REVIEW_RATING_TREND_SQL = """
+WITH w AS (SELECT product_id, CAST(date_trunc('week', datetime_occured) AS DATE) AS week_start, count(*) AS reviews,
+                  avg(CASE WHEN isnan(star_rating) THEN NULL ELSE star_rating END) AS avg_rating
+           FROM review_store WHERE datetime_occured IS NOT NULL GROUP BY ALL)
+SELECT *, lag(avg_rating) OVER (PARTITION BY product_id ORDER BY week_start) AS prev_avg_rating,
+       avg_rating - lag(avg_rating) OVER (PARTITION BY product_id ORDER BY week_start) AS rating_change
+FROM w
+"""
+
 REVIEW_TEXT_COMPOSE_SQL = """
 SELECT review_id, coalesce(review_headline, '') || ': ' || coalesce(review_body, '') AS review FROM review_store
 """
@@ -309,3 +334,7 @@ def run_review_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lexicon_token_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon_token_hits(_store(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+
+
+def run_review_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_rating_trend(_store(spark, data_dir))

@@ -63,3 +63,17 @@ def test_tick_decode_edge_cases(spark):
     assert got[1]["symbol"] == "bbb" and got[1]["price"] is None and got[1]["volume"] == 12345000.0
     assert got[1]["cp"] is None and got[1]["time"] is None
     assert got[2]["time"] == "09:15:00"
+
+
+def test_volume_anomalies_match_sql(spark, sf001):
+    assert_same(market.run_symbol_volume_anomalies(spark, sf001), sf001, market.SYMBOL_VOLUME_ANOMALIES_SQL)
+
+
+def test_volume_anomalies_flag_spike(spark):
+    import datetime as dt
+    rows = [("AAA", dt.date(2024, 1, d), 1.0, 1.0, 1.0, 1.0, 100) for d in range(1, 11)]
+    rows.append(("AAA", dt.date(2024, 1, 11), 1.0, 1.0, 1.0, 1.0, 1000))
+    bars = spark.createDataFrame(rows, "symbol string, trading_date date, high double, low double, open double, "
+                                       "close double, volume bigint")
+    got = market.volume_anomalies(bars).collect()
+    assert [(r.trading_date.day, r.ratio) for r in got] == [(11, 10.0)]

@@ -17,3 +17,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_rating_trend_matches_sql(spark, sf001):
+    assert_same(reviews.run_review_rating_trend(spark, sf001), sf001, reviews.REVIEW_RATING_TREND_SQL)
