@@ -124,6 +124,14 @@ def decode_bar_message(value: Column) -> list[Column]:
             parse_long(csv_field(f, 6)).alias("volume")]
 
 
+def _bar_reads() -> Column:
+    """A bar message is kept only when every field reads."""
+    cond = F.lit(True)
+    for c in BAR_FIELDS:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def typed_bars(rows: DataFrame) -> DataFrame:
     """Bar table columns from text columns named as in the table."""
     return rows.select(
@@ -165,7 +173,7 @@ def read_landed_bars(spark: SparkSession, root: str) -> DataFrame:
         *[parse_decimal(c).alias(c) for c in ("high", "low", "open", "close")],
         parse_long("volume").alias("volume"),
         F.make_date("year", "month", "day").alias("__landed"))
-    typed = typed.where(F.col("symbol").isNotNull() & F.col("trading_date").isNotNull())
+    typed = typed.where(_bar_reads())
     return pick_per_key(typed, ["symbol", "trading_date"], ["__landed"], latest=True).drop("__landed")
 
 
@@ -202,7 +210,7 @@ def bars_from_messages(payloads: DataFrame, lines: DataFrame) -> DataFrame:
     of several messages of one symbol and trading date, the latest fetch wins."""
     msgs = quote_messages(payloads, lines, "bars")
     rows = msgs.select("fetched_at", *decode_bar_message(F.col("value")))
-    rows = rows.where(F.col("symbol").isNotNull() & F.col("trading_date").isNotNull())
+    rows = rows.where(_bar_reads())
     return pick_per_key(rows, ["symbol", "trading_date"], ["fetched_at"], latest=True).select(*BAR_FIELDS)
 
 
@@ -346,7 +354,8 @@ SELECT symbol, trading_date, high, low, open, close, volume FROM (
          TRY_CAST(split_part(value, ',', 2) AS DOUBLE) AS open, TRY_CAST(split_part(value, ',', 5) AS DOUBLE) AS close,
          TRY_CAST(split_part(value, ',', 6) AS BIGINT) AS volume, fetched_at
   FROM ({BAR_QUOTE_PUBLISH_SQL}))
-WHERE trading_date IS NOT NULL
+WHERE trading_date IS NOT NULL AND symbol IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+  AND open IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, trading_date ORDER BY fetched_at DESC) = 1
 """
 
