@@ -128,11 +128,12 @@ def upsert_table(spark: SparkSession, root: str, changes: DataFrame, keys: Seque
     return spark.read.parquet(path)
 
 
-def reset_table(spark: SparkSession, name: str, schema, location: str) -> DataFrame:
-    """Drop and recreate an empty Parquet table ``name`` at ``location`` (for a
-    fresh keyed table; :func:`upsert_table` keeps it one row per key)."""
+def reset_table(spark: SparkSession, name: str, schema, root: str) -> DataFrame:
+    """Drop and recreate the Parquet table ``name`` empty: an empty new version
+    of the keyed table at ``root`` is written and the table points at it.  The
+    catalog entry is dropped; earlier versions' files are left in place."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    path = write_version(spark.createDataFrame([], schema), root)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{path}'")
     return spark.table(name)

@@ -27,8 +27,9 @@ DEFAULT_MAX_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
-              mode: str = "overwrite", max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> None:
-    """Write CSV with a header in the exact dialect (no index column)."""
+              mode: str = "errorifexists", max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> None:
+    """Write CSV with a header in the exact dialect (no index column).  By default
+    the target must not exist yet; nothing already there is removed."""
     w = df.write.mode(mode).options(**EXACT_CSV_WRITE).option("maxRecordsPerFile", max_rows_per_file)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -1,8 +1,16 @@
-"""Micro-batch stores: idempotent per-batch folders plus a committed-batch reader."""
+"""Micro-batch stores: one folder per batch id, read back once per batch.
+
+A replayed micro-batch (after a restart) writes its rows again as a new attempt
+under the same batch folder; every complete attempt of a batch holds the same
+rows, because the checkpoint's offset log fixes what the batch contains.  The
+reader takes exactly one complete attempt per batch, so nothing is ever
+deleted and a replay never doubles rows.
+"""
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -12,31 +20,35 @@ _BATCH = re.compile(r"^batch=(\d+)$")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, *, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to ``root/batch=<id>``.  A replay of the same batch
-    overwrites the folder with the same rows, so the write is idempotent."""
-    w = df.write.mode("overwrite")
+    """Write one micro-batch as a new attempt under ``root/batch=<id>``."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{root}/batch={batch_id}")
+    w.parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    out = []
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> path of one complete attempt (the first by name)."""
+    out = {}
     for name in list_dirs(spark, root):
         m = _BATCH.match(name)
-        if m and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        if not m:
+            continue
+        for attempt in list_dirs(spark, f"{root}/{name}"):
+            path = f"{root}/{name}/{attempt}"
+            if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
+                out[int(m.group(1))] = path
+                break
+    return dict(sorted(out.items()))
 
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of a store, with a ``batch`` column."""
+    """One complete attempt of every committed batch, with a ``batch`` column."""
     batches = committed_batches(spark, root)
     if not batches:
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("batch", F.lit(None).cast("bigint"))
-    paths = [f"{root}/batch={b}" for b in batches]
-    df = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    df = spark.read.schema(schema).option("basePath", root).parquet(*batches.values())
     if "batch" not in df.columns:
         df = df.withColumn("batch", F.lit(None).cast("bigint"))
-    return df
+    return df.drop("attempt") if "attempt" in df.columns else df
