@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopquant.schemas import ENVELOPE
 from shopquant.session import is_local_path, local_path
@@ -35,13 +35,19 @@ def _file_source(path: str) -> tuple[str, str | None]:
 
 
 def topic_stream(spark: SparkSession, source: str | Mapping[str, str], *,
-                 starting: str = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
+                 starting: str = "earliest", max_files_per_trigger: int | None = None,
+                 start_marks: str | None = None) -> DataFrame:
     """A topic as a streaming DataFrame of envelopes.
 
     ``source`` is either Kafka options (``kafka.bootstrap.servers``, ``subscribe``)
     or a path to Parquet envelope files.  ``starting`` is the position used when
     no checkpoint exists yet (``earliest`` replays the topic, ``latest`` only sees
     new messages); once a checkpoint exists it decides where to resume.
+
+    For a file topic, ``latest`` needs ``start_marks``: a folder where the highest
+    offset of every partition present at the first start is saved (one row per
+    topic partition).  Later starts reuse the saved marks, so a restart neither
+    skips nor replays messages.
     """
     if isinstance(source, Mapping):
         reader = spark.readStream.format("kafka").option("startingOffsets", starting)
@@ -54,7 +60,23 @@ def topic_stream(spark: SparkSession, source: str | Mapping[str, str], *,
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    if starting == "earliest":
+        return stream
+    if starting != "latest" or not start_marks:
+        raise ValueError("a file topic starts at 'earliest', or at 'latest' with start_marks")
+    marks = _start_marks(spark, source, start_marks)
+    # One row per topic partition: a bounded table, joined to the stream by partition.
+    joined = stream.join(F.broadcast(marks), on="partition", how="left")
+    return joined.where(F.col("__mark").isNull() | (F.col("offset") > F.col("__mark"))).drop("__mark")
+
+
+def _start_marks(spark: SparkSession, source: str, marks_path: str) -> DataFrame:
+    from shopquant.session import path_exists
+    if not path_exists(spark, f"{marks_path}/_SUCCESS"):
+        (topic_batch(spark, source).groupBy("partition").agg(F.max("offset").alias("__mark"))
+         .write.mode("errorifexists").parquet(marks_path))
+    return spark.read.parquet(marks_path)
 
 
 def topic_batch(spark: SparkSession, source: str | Mapping[str, str]) -> DataFrame:

@@ -143,3 +143,36 @@ def test_sessionize_matches_brute_force(spark):
     got_small_chunks = {(r.user, r.ts): r.session_start
                         for r in sessionize(df, "user", "ts", 1800, chunk_seconds=600).collect()}
     assert got_small_chunks == got
+
+
+def test_latest_start_skips_existing_messages(spark, sf001, tmp_folder):
+    """Starting at 'latest' on a file topic sees only messages added after the first start."""
+    base = f"{tmp_folder}/latest_start"
+    topic = f"{base}/topic"
+    os.makedirs(topic)
+    paths = _split_feed(spark, f"{sf001}/checkout_feed.parquet", f"{base}/parts", 2)
+    _stage(paths, topic, 0)
+    for q in jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk", starting="latest"):
+        q.awaitTermination()
+    assert jobs.checkout_index_view(spark, f"{base}/index").count() == 0
+    _stage(paths, topic, 1)
+    for q in jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk", starting="latest"):
+        q.awaitTermination()
+    got = jobs.checkout_index_view(spark, f"{base}/index")
+    second = spark.read.parquet(paths[1])
+    from shopquant.plans.commerce import parse_checkouts
+    want_ids = parse_checkouts(second).where(F.col("checkout_id").isNotNull()).select("checkout_id").distinct()
+    assert got.count() == want_ids.count()
+
+
+def test_bar_landing_stream_loads_same_table(spark, sf001, tmp_folder):
+    from shopquant.plans import market
+    from shopquant.schemas import ENVELOPE
+    base = f"{tmp_folder}/bar_stream"
+    msgs = market.run_bar_quote_publish(spark, sf001)
+    env = msgs.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic",
+                      F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                      F.col("fetched_at").alias("timestamp"), F.lit(0).alias("timestampType"))
+    env.select(*[f.name for f in ENVELOPE.fields]).write.parquet(f"{base}/topic")
+    jobs.start_bar_landing(spark, f"{base}/topic", f"{base}/landing", f"{base}/chk").awaitTermination()
+    assert_same(market.read_landed_bars(spark, f"{base}/landing"), sf001, market.BARS_SQL)
