@@ -434,14 +434,23 @@ def run_quote_request_plan(spark: SparkSession, data_dir: str, day=DEFAULT_DAY)
     return quote_request_plan(lines, day)
 
 
-def run_bar_quote_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def _publish_and_read(spark: SparkSession, msgs: DataFrame, name: str, sink: str | None) -> DataFrame:
+    """Publish messages (unkeyed) and return them with their symbol and fetch time
+    (recomputed from the same inputs, so they equal what was published)."""
+    from shopquant.sources.tables import publish
+    sink = sink or scratch_path(spark, name)
+    publish(msgs.select("topic", F.lit(None).cast("binary").alias("key"), "value"), sink)
+    return msgs.select("symbol", "fetched_at", "topic", "value")
+
+
+def run_bar_quote_publish(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
     payloads, lines = _tables(spark, data_dir, "quote_payloads", "symbol_lines")
-    return quote_messages(payloads, lines, "bars")
+    return _publish_and_read(spark, quote_messages(payloads, lines, "bars"), "bar_topic", sink)
 
 
-def run_tick_quote_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_tick_quote_publish(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
     payloads, lines = _tables(spark, data_dir, "quote_payloads", "symbol_lines")
-    return quote_messages(payloads, lines, "ticks")
+    return _publish_and_read(spark, quote_messages(payloads, lines, "ticks"), "tick_topic", sink)
 
 
 def run_bar_table_from_quotes(spark: SparkSession, data_dir: str, landing_root: str | None = None,

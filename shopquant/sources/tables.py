@@ -94,3 +94,23 @@ def read_source(spark: SparkSession, fmt: str, path: str | None = None, **option
     connector (``org.apache.spark.sql.cassandra`` with ``keyspace`` and ``table``)."""
     reader = spark.read.format(fmt).options(**options)
     return reader.load(path) if path else reader.load()
+
+
+def publish(messages: DataFrame, sink: str | Mapping[str, str]) -> None:
+    """Publish messages (``topic``, ``key``, ``value`` as text or bytes), unkeyed
+    when ``key`` is null: to Kafka when ``sink`` holds Kafka options, else
+    appended to a folder of message files."""
+    value = F.col("value")
+    if dict(messages.dtypes)["value"] == "string":
+        value = F.encode(value, "UTF-8")
+    key = F.col("key") if "key" in messages.columns else F.lit(None).cast("binary")
+    out = messages.select("topic", key.cast("binary").alias("key"), value.alias("value"))
+    if isinstance(sink, Mapping):
+        out.write.format("kafka").options(**sink).save()
+    else:
+        out.write.mode("append").parquet(sink)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Messages published to a folder, with the value as UTF-8 text."""
+    return spark.read.parquet(path).select("topic", "key", F.col("value").cast("string").alias("value"))
