@@ -256,3 +256,12 @@ def add_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, *, text: Column |
     total = _total_by_position("__sv", "__sc", "__sl", "__sn")
     return (staged.withColumn(out, _compound(total, F.col("__sb"), F.col("__sq")))
             .drop("__st", "__sk", "__sb", "__sq", "__sl", "__sc", "__sv", "__sn"))
+
+
+def add_custom_sentiment(df: DataFrame, scorer, *, text: Column | None = None, out: str = "scores") -> DataFrame:
+    """Score with a caller's own scorer: a function from a pandas Series of texts to
+    a Series of floats, run as an Arrow-batched pandas UDF (for models that have
+    no Spark expression form; the built-in scorer needs no Python)."""
+    from shopquant.functions.text import review_text
+    udf = F.pandas_udf(scorer, "double")
+    return df.withColumn(out, udf(text if text is not None else review_text()))

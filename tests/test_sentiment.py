@@ -102,3 +102,15 @@ def test_token_hits_match_python(spark, sf0001):
             if t in want:
                 want[t][1] += 1
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_custom_scorer_runs_batched(spark):
+    import pandas as pd
+
+    def exclaim_share(s: pd.Series) -> pd.Series:
+        return s.str.count("!") / s.str.len().clip(lower=1)
+
+    df = spark.createDataFrame([("a!", "b"), (None, None)], "review_headline string, review_body string")
+    from shopquant.functions.sentiment import add_custom_sentiment
+    got = [r.scores for r in add_custom_sentiment(df, exclaim_share).collect()]
+    assert got == [pytest.approx(1 / 5), 0.0]
