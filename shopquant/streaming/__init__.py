@@ -10,7 +10,15 @@ restartable from a checkpoint:
   the same folder with the same rows, and the current view resolves the winning
   row per key over all committed batches.
 
-Live reports (hourly revenue, click sessions, daily review stats, heavy hitters,
-latest prices) are views over those keyed stores, recomputed with batch
-operators whenever they are read, so late rows are never dropped.
+Live reports (hourly revenue, click sessions, daily review stats, heavy
+hitters) are stateful streaming aggregations - deduplication by id, then
+``groupBy`` over hours, days, products or session windows - whose state is kept
+in the checkpoint.  Without a watermark no state is evicted, so late rows
+always count; a watermark bounds the state at the price of dropping rows later
+than it.  Update-mode reports land their changed rows per micro-batch and are
+read as the newest row per key; complete-mode reports (sessions, whose windows
+merge) land the whole result.  Each report also has an exact batch form over
+the keyed stores, used to check the stream and to rebuild a report from
+scratch.  The latest tick price stays a view over the tick document store,
+since a document's newest message may withdraw its price.
 """

@@ -176,3 +176,43 @@ def test_bar_landing_stream_loads_same_table(spark, sf001, tmp_folder):
     env.select(*[f.name for f in ENVELOPE.fields]).write.parquet(f"{base}/topic")
     jobs.start_bar_landing(spark, f"{base}/topic", f"{base}/landing", f"{base}/chk").awaitTermination()
     assert_same(market.read_landed_bars(spark, f"{base}/landing"), sf001, market.BARS_SQL)
+
+
+LIVE = [(jobs.run_live_click_sessions, jobs.run_click_sessions),
+        (jobs.run_live_hourly_revenue, jobs.run_checkout_hourly_revenue),
+        (jobs.run_live_daily_review_stats, jobs.run_product_daily_review_stats),
+        (jobs.run_live_heavy_hitters, jobs.run_review_heavy_hitter_products)]
+
+
+@pytest.mark.parametrize("live,exact", LIVE, ids=[p[0].__name__ for p in LIVE])
+def test_stateful_reports_equal_store_views(spark, sf001, live, exact):
+    a, b = live(spark, sf001), exact(spark, sf001)
+    assert a.dtypes == b.dtypes
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_stateful_sessions_survive_restarts(spark, sf001, tmp_folder):
+    base = f"{tmp_folder}/sessions_restart"
+    topic = f"{base}/topic"
+    os.makedirs(topic)
+    paths = _split_feed(spark, f"{sf001}/click_feed.parquet", f"{base}/parts", 3)
+    for i in range(3):
+        _stage(paths, topic, i)
+        jobs.start_updates(jobs.live_click_sessions(jobs.topic_stream(spark, topic)), f"{base}/out", f"{base}/chk",
+                           mode="complete").awaitTermination()
+    got = jobs.complete_view(spark, f"{base}/out", jobs.SESSION_SCHEMA).withColumn(
+        "products", F.col("products").cast("bigint"))
+    assert_same(got, sf001, jobs.CLICK_SESSIONS_SQL)
+
+
+def test_stateful_revenue_survives_restarts(spark, sf001, tmp_folder):
+    base = f"{tmp_folder}/revenue_restart"
+    topic = f"{base}/topic"
+    os.makedirs(topic)
+    paths = _split_feed(spark, f"{sf001}/checkout_feed.parquet", f"{base}/parts", 3)
+    for i in range(3):
+        _stage(paths, topic, i)
+        jobs.start_updates(jobs.live_hourly_revenue(jobs.topic_stream(spark, topic)), f"{base}/out",
+                           f"{base}/chk").awaitTermination()
+    got = jobs.updates_view(spark, f"{base}/out", jobs.HOURLY_SCHEMA, ["hour_start"])
+    assert_same(got, sf001, jobs.CHECKOUT_HOURLY_REVENUE_SQL)
