@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopquant.functions.codecs import decode_json_text, utf8_text
 from shopquant.functions.parse import blank_to_null, parse_decimal, parse_int, parse_wire_time
+from shopquant.functions.stats import exact_sum
 from shopquant.operators.keyed import pick_per_key, upsert_table
 from shopquant.plans.feeds import json_objects_sql, json_text_field_sql
 from shopquant.schemas import CHECKOUT_FIELDS, CHECKOUT_PARSED_FIELDS, CLICK_FIELDS
@@ -71,7 +72,7 @@ def payment_method_summary(lines: DataFrame) -> DataFrame:
     return lines.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(F.struct("user_id", "time_text", "shipping_address")).alias("baskets"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(exact_sum(F.col("price")), F.lit(0.0)).alias("revenue"),
         F.avg("num_product").alias("avg_basket_size"))
 
 
