@@ -206,14 +206,24 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     return _compound(total, F.least(_count_char(text, "!"), F.lit(EXCLAIM_MAX)), _count_char(text, "?"))
 
 
-def _total_by_position(vals: str, caps: str, low: str, n: str) -> Column:
+def _modifier_code(w: Column) -> Column:
+    """1 for an intensifier, -1 for a dampener, 0 otherwise; plus 10 for a negation."""
+    return (F.when(F.array_contains(F.array(*[F.lit(x) for x in INTENSIFIERS]), w), F.lit(1))
+            .when(F.array_contains(F.array(*[F.lit(x) for x in DAMPENERS]), w), F.lit(-1))
+            .otherwise(F.lit(0))
+            + F.when(F.array_contains(F.array(*[F.lit(x) for x in NEGATIONS]), w), F.lit(10)).otherwise(F.lit(0)))
+
+
+def _total_by_position(vals: str, caps: str, mods: str, low: str, n: str) -> Column:
     """:func:`_total` over staged array columns, visiting only lexicon words.
 
-    The lambdas read the staged columns by position; since every staged column
-    is referenced more than once, Spark keeps them as materialized columns of the
+    ``mods`` holds each token's modifier code (see :func:`_modifier_code`), so
+    the rules read small integers by position instead of comparing words.  The
+    lambdas read the staged columns by position; since every staged column is
+    referenced more than once, Spark keeps them as materialized columns of the
     previous projection, so each array is built once per row.
     """
-    v_arr, c_arr, l_arr = F.col(vals), F.col(caps), F.col(low)
+    v_arr, c_arr, m_arr, l_arr = F.col(vals), F.col(caps), F.col(mods), F.col(low)
     positions = F.filter(F.sequence(F.lit(1), F.greatest(F.col(n), F.lit(1))),
                          lambda i: (i <= F.col(n)) & F.try_element_at(v_arr, i).isNotNull())
     caps_count = F.size(F.filter(c_arr, lambda c: c))
@@ -221,13 +231,22 @@ def _total_by_position(vals: str, caps: str, low: str, n: str) -> Column:
                     ((caps_count > 0) & (caps_count < F.col(n))).alias("cd"))
 
     def merge(acc: Column, i: Column) -> Column:
-        x = F.struct(F.element_at(v_arr, i).alias("v"), F.element_at(c_arr, i).alias("caps"),
-                     *[F.when(i > d, F.element_at(l_arr, F.greatest(i - d, F.lit(1)))).alias(f"p{d}")
-                       for d in (1, 2, 3)])
+        v0 = F.element_at(v_arr, i)
+        start = F.when(F.element_at(c_arr, i) & acc["cd"],
+                       F.when(v0 > 0, v0 + CAPS_BOOST).otherwise(v0 - CAPS_BOOST)).otherwise(v0)
+        previous = F.array(*[F.struct(F.when(i > d, F.element_at(m_arr, F.greatest(i - d, F.lit(1))))
+                                      .otherwise(F.lit(0)).alias("m"), F.lit(scale).alias("s"))
+                             for d, scale in enumerate(DISTANCE_SCALE, start=1)])
+
+        def modify(v: Column, q: Column) -> Column:
+            boost = (q["m"] % 10).cast("double") * BOOSTER_STEP     # -1, 0 or 1 steps
+            boosted = v + F.when(v < 0, -boost).otherwise(boost) * q["s"]
+            return F.when(q["m"] >= 9, boosted * NEGATION_FACTOR).otherwise(boosted)
+
         but = acc["but"]
         factor = (F.when(but == 0, F.lit(1.0)).when(i < but, F.lit(BEFORE_BUT))
                   .when(i > but, F.lit(AFTER_BUT)).otherwise(F.lit(1.0)))
-        add = _token_valence(x, acc["cd"]) * factor
+        add = F.aggregate(previous, start, modify) * factor
         return F.struct((acc["total"] + add).alias("total"), but.alias("but"), acc["cd"].alias("cd"))
 
     return F.aggregate(positions, zero, merge, lambda acc: acc["total"])
@@ -252,10 +271,11 @@ def add_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, *, text: Column |
               .withColumn("__sn", F.size("__sk")))
     staged = (staged.withColumn("__sc", F.transform(
                   "__sk", lambda w, i: (w != F.element_at(F.col("__sl"), i + 1)) & (w == F.upper(w))))
-              .withColumn("__sv", F.transform("__sl", lex.valence)))
-    total = _total_by_position("__sv", "__sc", "__sl", "__sn")
+              .withColumn("__sv", F.transform("__sl", lex.valence))
+              .withColumn("__sm", F.transform("__sl", _modifier_code)))
+    total = _total_by_position("__sv", "__sc", "__sm", "__sl", "__sn")
     return (staged.withColumn(out, _compound(total, F.col("__sb"), F.col("__sq")))
-            .drop("__st", "__sk", "__sb", "__sq", "__sl", "__sc", "__sv", "__sn"))
+            .drop("__st", "__sk", "__sb", "__sq", "__sl", "__sc", "__sv", "__sm", "__sn"))
 
 
 def add_custom_sentiment(df: DataFrame, scorer, *, text: Column | None = None, out: str = "scores") -> DataFrame:
