@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from shopquant.functions.parse import nan_to_null
 from shopquant.functions.sentiment import add_sentiment, lexicon_map, tokens
 from shopquant.functions.text import review_text
+from shopquant.operators.spread import spread
 from shopquant.operators.topk import top_k, top_k_per_group
 from shopquant.schemas import REVIEW_TABLE_COLUMNS
 from shopquant.session import use_utc
@@ -169,8 +170,8 @@ def review_text_compose(store: DataFrame) -> DataFrame:
 
 def review_sentiment_score(store: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each review's sentiment in [-1, 1] from its headline and body."""
-    return add_sentiment(store.select("review_id", "review_headline", "review_body"), lexicon).select(
-        "review_id", "scores")
+    rows = spread(store.select("review_id", "review_headline", "review_body"))
+    return add_sentiment(rows, lexicon).select("review_id", "scores")
 
 
 def lexicon_token_hits(store: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -183,7 +184,8 @@ def lexicon_token_hits(store: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     lex = lexicon_map(lexicon)
     toks = F.transform(tokens(review_text()), lambda t: F.lower(t))
-    hits = store.select(F.filter(toks, lex.contains).alias("__hits"))
+    hits = spread(store.select("review_headline", "review_body")).select(
+        F.filter(toks, lex.contains).alias("__hits"))
     counted = (hits.select(F.inline(F.transform(
                    F.array_distinct("__hits"),
                    lambda t: F.struct(t.alias("token"),
