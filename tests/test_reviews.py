@@ -55,3 +55,13 @@ def test_median_rank_within_bounds(spark, sf001):
         mid = (n + 1) / 2
         ranks = [i + 1 for i, v in enumerate(vals) if v == got[pid].median_rating]
         assert ranks and any(abs(k - mid) <= slack for k in ranks), pid
+
+
+def test_preview_returns_unchanged_distinct_rows(spark, sf001):
+    store = spark.read.parquet(f"{sf001}/review_store.parquet")
+    for n in (0, 3, 10):
+        got = reviews.review_store_preview(store, n)
+        assert got.count() == n and got.select("review_id").distinct().count() == n
+        assert got.exceptAll(store).count() == 0
+    tiny = store.limit(2)
+    assert reviews.review_store_preview(tiny, 10).count() == 2
