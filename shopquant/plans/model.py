@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopquant.functions.ids import seeded_hash
 from shopquant.functions.parse import nan_to_null
 from shopquant.functions.text import review_text
+from shopquant.operators.spread import spread
 from shopquant.session import use_utc
 from shopquant.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def polarity_pipeline(reg: float = 0.01, iterations: int = 50) -> Pipeline:
 
 def fit_polarity(store: DataFrame) -> tuple[PipelineModel, float]:
     """Fit on rated, non-held-out reviews; return the model and the hold-out AUC."""
-    data = labelled(store).where(F.col("label").isNotNull())
+    data = spread(labelled(store).where(F.col("label").isNotNull()))
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     model = polarity_pipeline().fit(train)
