@@ -82,7 +82,7 @@ class Lexicon:
 def lexicon_map(lexicon: DataFrame | dict[str, float] | Iterable[tuple[str, float]] | Lexicon) -> Lexicon:
     """Build a :class:`Lexicon` from a (token, valence) table, a dict or pairs.
 
-    The table is small by contract (a word list); its size is checked before it is
+    A lexicon is a word list, small by nature; its size is checked before it is
     brought to the driver, and Spark computes the bucket of every token.
     """
     if isinstance(lexicon, Lexicon):

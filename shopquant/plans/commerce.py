@@ -134,7 +134,7 @@ def visit_baskets(clicks: DataFrame) -> DataFrame:
                           F.size("__items").alias("basket_size"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same results in SQL (DuckDB)
 
 CHECKOUT_PARSE_SQL = f"""
 SELECT "partition", "offset", {', '.join(json_text_field_sql(f) for f in CHECKOUT_PARSED_FIELDS)}

@@ -51,7 +51,7 @@ def dedup_reviews(decoded: DataFrame) -> DataFrame:
                         *[f for f in REVIEW_FIELDS if f != "review_id"])
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same results in SQL (DuckDB)
 
 _VALID = "(json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT')"
 

@@ -313,7 +313,7 @@ def tick_daily_bars(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ticks"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same results in SQL (DuckDB)
 
 SYMBOL_LIST_CLEAN_SQL = r"""
 SELECT line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS symbol FROM symbol_lines

@@ -213,7 +213,7 @@ def review_rating_trend(store: DataFrame) -> DataFrame:
                          (F.col("avg_rating") - prev).alias("rating_change"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same results in SQL (DuckDB)
 
 _MEANS_SQL = """
   CAST(sum(CAST(round(CASE WHEN isnan(scores) THEN NULL ELSE scores END * 10000) AS BIGINT)) AS DOUBLE)
