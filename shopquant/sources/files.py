@@ -42,15 +42,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_symbol_file(spark: SparkSession, path: str) -> DataFrame:
-    """A ticker list file, one symbol per line, as ``(line_no, line)`` rows.
-
-    Line numbers come from the byte offset order inside each file, which the
-    text source keeps per file; ``line_no`` counts from 1.
-    """
-    from pyspark.sql import Window, functions as F
-    lines = spark.read.text(path).select(F.col("value").alias("line"),
-                                         F.monotonically_increasing_id().alias("__pos"))
-    return lines.select(F.row_number().over(Window.orderBy("__pos")).cast("bigint").alias("line_no"), "line")
+    """A ticker list file (one symbol per line) as ``(line_no, line)`` rows, with
+    ``line_no`` ordering the lines of the file (see :func:`read_text_lines`)."""
+    return read_text_lines(spark, path).select("line_no", "line")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

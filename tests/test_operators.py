@@ -75,3 +75,14 @@ def test_reset_table_and_text_lines(spark, tmp_folder):
     assert sorted(r.review_id for r in rows) == ["R1", "R2"]
     lines = read_text_lines(spark, path).orderBy("line_no").collect()
     assert lines[0].line.startswith("marketplace")
+
+
+def test_symbol_file_reads_in_order(spark, tmp_folder):
+    from shopquant.plans.market import clean_symbols
+    from shopquant.sources.files import read_symbol_file
+    path = f"{tmp_folder}/symbols"
+    os.makedirs(path)
+    with open(f"{path}/list.csv", "w") as h:
+        h.write("AAA\nBBB \r\n\nCCC\n")
+    got = [r.symbol for r in clean_symbols(read_symbol_file(spark, path)).orderBy("line_no").collect()]
+    assert got == ["AAA", "BBB", "CCC"]
