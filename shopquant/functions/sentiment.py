@@ -47,7 +47,7 @@ QUESTION_STEP, QUESTION_HEAVY = 0.18, 0.96
 ALPHA = 15.0
 
 # The lexicon is folded into the plan as a constant hash table of this many
-# words at most; a larger word list should be joined instead.
+# words at most; a larger word list is joined instead (see add_sentiment).
 MAX_INLINE_LEXICON = 50_000
 
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]+"
@@ -91,7 +91,8 @@ def lexicon_map(lexicon: DataFrame | dict[str, float] | Iterable[tuple[str, floa
         spark = lexicon.sparkSession
         n = lexicon.count()
         if n > MAX_INLINE_LEXICON:
-            raise ValueError(f"lexicon has {n} entries; at most {MAX_INLINE_LEXICON} are inlined")
+            raise ValueError(f"lexicon has {n} entries; at most {MAX_INLINE_LEXICON} are inlined; "
+                             "add_sentiment joins larger word lists")
         frame = lexicon.select("token", "valence")
     else:
         from pyspark.sql import SparkSession
@@ -253,15 +254,22 @@ def _total_by_position(vals: str, caps: str, mods: str, low: str, n: str) -> Col
 
 
 def add_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, *, text: Column | None = None,
-                  out: str = "scores") -> DataFrame:
+                  out: str = "scores", inline: bool | None = None) -> DataFrame:
     """Add a sentiment column scored from ``text`` (default: headline and body).
 
     The work is split into projections (text, tokens, per-token arrays, score)
     so each array is computed once per row; the rule aggregate then visits only
     the positions of lexicon words.
+
+    A lexicon of up to ``MAX_INLINE_LEXICON`` words is folded into the plan
+    (no shuffle at all).  A larger one - or ``inline=False`` - is joined
+    instead: tokens are exploded with their position, joined to the lexicon
+    (adaptive execution broadcasts it only when it is small enough), and the
+    valences of each row are gathered back by a row id.
     """
     from shopquant.functions.text import review_text
-    lex = lexicon_map(lexicon)
+    if inline is None:
+        inline = not (isinstance(lexicon, DataFrame) and lexicon.count() > MAX_INLINE_LEXICON)
     t = text if text is not None else review_text()
     staged = (df.withColumn("__st", t)
               .withColumn("__sk", tokens(F.col("__st")))
@@ -271,11 +279,35 @@ def add_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, *, text: Column |
               .withColumn("__sn", F.size("__sk")))
     staged = (staged.withColumn("__sc", F.transform(
                   "__sk", lambda w, i: (w != F.element_at(F.col("__sl"), i + 1)) & (w == F.upper(w))))
-              .withColumn("__sv", F.transform("__sl", lex.valence))
               .withColumn("__sm", F.transform("__sl", _modifier_code)))
+    if inline:
+        lex = lexicon_map(lexicon)
+        staged = staged.withColumn("__sv", F.transform("__sl", lex.valence))
+    else:
+        staged = _joined_valences(staged, lexicon)
     total = _total_by_position("__sv", "__sc", "__sm", "__sl", "__sn")
     return (staged.withColumn(out, _compound(total, F.col("__sb"), F.col("__sq")))
-            .drop("__st", "__sk", "__sb", "__sq", "__sl", "__sc", "__sv", "__sm", "__sn"))
+            .drop("__st", "__sk", "__sb", "__sq", "__sl", "__sc", "__sv", "__sm", "__sn", "__rid"))
+
+
+def _joined_valences(staged: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per-token valences (``__sv``) from a join with a lexicon table of any size.
+
+    The input is checkpointed first, so the row ids stay the same in both
+    branches even if a task is recomputed.
+    """
+    from shopquant.session import checkpoint_root
+    checkpoint_root(staged.sparkSession)
+    tagged = staged.withColumn("__rid", F.monotonically_increasing_id()).checkpoint()
+    words = tagged.select("__rid", F.posexplode("__sl").alias("__pos", "token"))
+    hits = words.join(lexicon.select("token", "valence").where(F.col("valence").isNotNull()), on="token")
+    per_row = hits.groupBy("__rid").agg(
+        F.map_from_entries(F.collect_list(F.struct((F.col("__pos") + 1).alias("k"),
+                                                   F.col("valence").alias("v")))).alias("__vm"))
+    joined = tagged.join(per_row, on="__rid", how="left")
+    vals = F.transform(F.sequence(F.lit(1), F.greatest(F.col("__sn"), F.lit(1))),
+                       lambda i: F.when(F.col("__vm").isNotNull(), F.try_element_at(F.col("__vm"), i)))
+    return joined.withColumn("__sv", F.slice(vals, 1, F.col("__sn"))).drop("__vm")
 
 
 def add_custom_sentiment(df: DataFrame, scorer, *, text: Column | None = None, out: str = "scores") -> DataFrame:

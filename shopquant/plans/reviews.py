@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopquant.functions.parse import nan_to_null
-from shopquant.functions.sentiment import add_sentiment, lexicon_map, tokens
+from shopquant.functions.sentiment import MAX_INLINE_LEXICON, add_sentiment, lexicon_map, tokens
 from shopquant.functions.text import review_text
 from shopquant.operators.spread import spread
 from shopquant.operators.topk import top_k, top_k_per_group
@@ -177,20 +177,30 @@ def review_sentiment_score(store: DataFrame, lexicon: DataFrame) -> DataFrame:
 def lexicon_token_hits(store: DataFrame, lexicon: DataFrame) -> DataFrame:
     """How often each lexicon word occurs in review text, and in how many reviews.
 
-    Only tokens found in the (inlined, hashed) lexicon are kept; each row emits
-    its distinct words with their number of occurrences, so both counts come
-    from one explode and are summed per word with map-side combining - the
-    shuffle carries at most one row per lexicon word per task.
+    With a word list small enough to inline, only tokens found in the (hashed,
+    constant) lexicon are kept; each row emits its distinct words with their
+    number of occurrences, so both counts come from one explode and are summed
+    per word with map-side combining - the shuffle carries at most one row per
+    lexicon word per task.  A larger word list is joined to the exploded tokens
+    instead (adaptive execution decides whether to broadcast it).
     """
-    lex = lexicon_map(lexicon)
     toks = F.transform(tokens(review_text()), lambda t: F.lower(t))
-    hits = spread(store.select("review_headline", "review_body")).select(
-        F.filter(toks, lex.contains).alias("__hits"))
-    counted = (hits.select(F.inline(F.transform(
-                   F.array_distinct("__hits"),
-                   lambda t: F.struct(t.alias("token"),
-                                      F.size(F.filter("__hits", lambda x: x == t)).alias("h"))))))
-    per_token = counted.groupBy("token").agg(F.sum("h").alias("hits"), F.count(F.lit(1)).alias("reviews"))
+    rows = spread(store.select("review_headline", "review_body"))
+    if lexicon.count() <= MAX_INLINE_LEXICON:
+        lex = lexicon_map(lexicon)
+        hits = rows.select(F.filter(toks, lex.contains).alias("__hits"))
+        counted = (hits.select(F.inline(F.transform(
+                       F.array_distinct("__hits"),
+                       lambda t: F.struct(t.alias("token"),
+                                          F.size(F.filter("__hits", lambda x: x == t)).alias("h"))))))
+        per_token = counted.groupBy("token").agg(F.sum("h").alias("hits"), F.count(F.lit(1)).alias("reviews"))
+    else:
+        words = rows.select(toks.alias("__t"))
+        per_token = (words.select(F.explode("__t").alias("token"), F.lit(1).alias("h"), F.lit(0).alias("r"))
+                     .unionByName(words.select(F.explode(F.array_distinct("__t")).alias("token"),
+                                               F.lit(0).alias("h"), F.lit(1).alias("r")))
+                     .join(lexicon.select("token"), on="token", how="left_semi")
+                     .groupBy("token").agg(F.sum("h").alias("hits"), F.sum("r").alias("reviews")))
     return (lexicon.select("token", "valence").join(per_token, on="token", how="left")
             .select("token", "valence",
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),

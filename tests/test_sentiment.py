@@ -114,3 +114,22 @@ def test_custom_scorer_runs_batched(spark):
     from shopquant.functions.sentiment import add_custom_sentiment
     got = [r.scores for r in add_custom_sentiment(df, exclaim_share).collect()]
     assert got == [pytest.approx(1 / 5), 0.0]
+
+
+def test_joined_lexicon_equals_inlined(spark, sf0001):
+    store = spark.read.parquet(f"{sf0001}/review_store.parquet").select("review_id", "review_headline", "review_body")
+    lexdf = spark.read.parquet(f"{sf0001}/sentiment_lexicon.parquet")
+    inlined = add_sentiment(store, lexdf, inline=True).select("review_id", "scores")
+    joined = add_sentiment(store, lexdf, inline=False).select("review_id", "scores")
+    assert joined.count() == inlined.count()
+    assert joined.exceptAll(inlined).count() == 0
+
+
+def test_token_hits_join_path_equals_inline(spark, sf0001, monkeypatch):
+    from shopquant.plans import reviews as r
+    store = spark.read.parquet(f"{sf0001}/review_store.parquet")
+    lexdf = spark.read.parquet(f"{sf0001}/sentiment_lexicon.parquet")
+    inline = r.lexicon_token_hits(store, lexdf)
+    monkeypatch.setattr(r, "MAX_INLINE_LEXICON", 0)
+    joined = r.lexicon_token_hits(store, lexdf)
+    assert joined.exceptAll(inline).count() == 0 and inline.exceptAll(joined).count() == 0
