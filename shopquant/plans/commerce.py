@@ -13,6 +13,7 @@ from shopquant.functions.codecs import decode_json_text, utf8_text
 from shopquant.functions.parse import blank_to_null, parse_decimal, parse_int, parse_wire_time
 from shopquant.functions.stats import exact_sum
 from shopquant.operators.keyed import pick_per_key, upsert_table
+from shopquant.operators.spread import spread
 from shopquant.plans.feeds import json_objects_sql, json_text_field_sql
 from shopquant.schemas import CHECKOUT_FIELDS, CHECKOUT_PARSED_FIELDS, CLICK_FIELDS
 from shopquant.session import scratch_path, use_utc
@@ -219,7 +220,7 @@ GROUP BY ALL
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, name)
+    return spread(read_table(spark, data_dir, name))
 
 
 def run_checkout_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from shopquant.functions.codecs import decode_json_text, is_json_object, utf8_text
 from shopquant.functions.parse import BLANK_PATTERN
 from shopquant.operators.keyed import pick_per_key
+from shopquant.operators.spread import spread
 from shopquant.schemas import REVIEW_FIELDS
 from shopquant.session import use_utc
 from shopquant.sources.tables import read_table
@@ -87,16 +88,18 @@ WHERE o IS NULL OR json_extract_string(o, '$.review_id') IS NULL
 
 # ------------------------------------------------------------------ runners over a data folder
 
-def run_review_feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return decode_reviews(read_table(spark, data_dir, "review_feed"))
+    return spread(read_table(spark, data_dir, "review_feed"))
+
+
+def run_review_feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_reviews(_feed(spark, data_dir))
 
 
 def run_review_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return review_quarantine(read_table(spark, data_dir, "review_feed"))
+    return review_quarantine(_feed(spark, data_dir))
 
 
 def run_review_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return dedup_reviews(decode_reviews(read_table(spark, data_dir, "review_feed")))
+    return dedup_reviews(decode_reviews(_feed(spark, data_dir)))

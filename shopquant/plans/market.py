@@ -17,6 +17,7 @@ from shopquant.functions.codecs import csv_field, encode_csv_line, split_csv_lin
 from shopquant.functions.dates import epoch_seconds_at_midnight, is_weekend
 from shopquant.functions.parse import parse_date, parse_decimal, parse_long, parse_wire_time, strip_ws
 from shopquant.operators.keyed import pick_per_key, upsert_table
+from shopquant.operators.spread import spread
 from shopquant.operators.topk import top_k
 from shopquant.schemas import BAR_FIELDS, TICK_FIELDS, TICK_NUMERIC
 from shopquant.session import scratch_path, use_utc
@@ -421,7 +422,7 @@ FROM ({_PRICED_SQL}) WHERE tick_time IS NOT NULL AND price IS NOT NULL GROUP BY
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     use_utc(spark)
-    return [read_table(spark, data_dir, n) for n in names]
+    return [spread(read_table(spark, data_dir, n)) for n in names]
 
 
 def run_symbol_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:
