@@ -86,3 +86,15 @@ def test_symbol_file_reads_in_order(spark, tmp_folder):
         h.write("AAA\nBBB \r\n\nCCC\n")
     got = [r.symbol for r in clean_symbols(read_symbol_file(spark, path)).orderBy("line_no").collect()]
     assert got == ["AAA", "BBB", "CCC"]
+
+
+def test_pick_per_key_with_a_hot_key(spark):
+    """One key holds a third of the rows, spread over many partitions."""
+    n = 3000
+    df = spark.range(0, n, 1, 12).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("key"),
+        (F.col("id") * 7 % 1000).alias("t"), F.col("id").alias("v"))
+    latest = {r.key: (r.t, r.v) for r in pick_per_key(df, ["key"], ["t"]).collect()}
+    hot = [(i * 7 % 1000, i) for i in range(0, n, 3)]
+    assert latest["hot"] == max(hot)
+    assert len(latest) == 1 + (n - len(hot))
