@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Timestamps in this platform carry no zone.  Jobs pin the session zone to UTC so
 # that the few conversions between zoned and unzoned values never shift a value.
@@ -48,6 +48,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder under the checkpoint root and read it back.
+
+    This cuts the lineage, survives lost executors, and gives the optimizer the
+    table's real size, which a checkpointed DataFrame does not.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with the local file system."""
     if path.startswith("file://"):
