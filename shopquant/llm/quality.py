@@ -28,11 +28,11 @@ MAX_REPEATED = 50           # per cent of the words
 #: Where the second is smaller, high values are the good ones.
 RULES = (
     ("symbols per word", "n_symbols / n_words", 0.03, 0.1),
-    ("share of letters", "n_letters / word_chars", 0.93, 0.89),
+    ("share of letters", "n_letters / word_chars", 0.93, 0.88),
     ("share of capitals", "n_capitals / word_chars", 0.15, 0.3),
     ("exclamation marks per word", "n_exclamations / n_words", 0.03, 0.15),
     ("share of repeated words", "n_repeat_words / n_words", 0.15, 0.4),
-    ("share of different words", "n_different / sqrt(n_words)", 4.0, 2.5),
+    ("share of different words", "n_different / sqrt(n_words)", 3.0, 1.5),
     ("share of repeated lines", "n_dup_lines / n_lines", 0.1, 0.7),
     ("characters per word", "abs(word_chars / n_words - 6)", 2.5, 5.0),
 )
