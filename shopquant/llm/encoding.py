@@ -17,10 +17,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
-#: Pieces a worker remembers before it starts anew; about 100 MB.
-REMEMBERED = 600_000
+#: Pieces a worker remembers before it starts anew; about 150 MB.
+REMEMBERED = 900_000
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+SIGNS = ".,!?;:"
 #: The type of the first pre-tokenizer of files whose tokens never span a word and the white space after it.
 WORD_SPLITTERS = ("ByteLevel", "Split")
 
@@ -48,12 +49,27 @@ class TextEncoder:
         first = parsed["pre_tokenizer"] or {}
         first = first.get("pretokenizers", [first])[0]
         self._by_word = first.get("type") in WORD_SPLITTERS and not first.get("add_prefix_space")
+        # Where the file folds capitals and drops white space, words that differ only there are one.
+        self._folds = any(n["type"] == "Lowercase" for n in (parsed["normalizer"] or {}).get("normalizers", []))
+        # Whether an id ends a word, for files that mark word ends.
+        suffix = parsed["model"].get("end_of_word_suffix")
+        self._ends = suffix and np.zeros(self._tokenizer.get_vocab_size(), bool)
+        for token, i in self._tokenizer.get_vocab().items() if suffix else ():
+            self._ends[i] = token.endswith(suffix)
         self._known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _separate(self, words: list[str]) -> list[bytes]:
+        """Ids of each of several words of letters only, encoded as one text where their ends can be told."""
+        if not words or self._ends is None:
+            return self._whole(words)
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        own, ends = ids.tobytes(), (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+        return [own[a:b] for a, b in zip([0, *ends], ends)]
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         if not self._by_word or any(s in text for s in self._special):
@@ -65,10 +81,34 @@ class TextEncoder:
             if len(known) > REMEMBERED:
                 known.clear()
                 new = pieces
-            new = list(dict.fromkeys(new))
-            known.update(zip(new, self._whole(new)))
+            self._learn(new)
         return b"".join([known[p] for p in pieces])
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces.
+
+        Punctuation after a letter is always a token of its own, so a word is encoded
+        once for all the signs that may follow it.
+        """
+        known, words, signs = self._known, [], []
+        for piece in pieces:
+            word = piece.rstrip(SIGNS)
+            if not word[-1:].isalpha():
+                word = piece
+            signs.append(piece[len(word):])
+            if self._folds:
+                word = word.strip(" ")
+                if word.isascii():
+                    word = word.lower()
+            words.append(word)
+        new = {w for w in {*words, *signs} if w not in known}
+        letters = [w for w in new if w.isalpha()]
+        known.update(zip(letters, self._separate(letters)))
+        rest = list(new.difference(letters))
+        known.update(zip(rest, self._whole(rest)))
+        for piece, word, sign in zip(pieces, words, signs):
+            known[piece] = known[word] + known[sign] if sign else known[word]
+
 
 @lru_cache(maxsize=2)
 def text_encoder(definition: str) -> TextEncoder:
