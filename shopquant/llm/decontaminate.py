@@ -56,16 +56,18 @@ def _hashes(chars: np.ndarray) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
-def align(passage: np.ndarray, text: np.ndarray, band: int) -> tuple[int, int]:
+def align(passage: np.ndarray, text: np.ndarray, band: int, begin: int | None = None) -> tuple[int, int]:
     """Fewest edits between ``passage`` and any part of ``text``, and where that part ends.
 
+    With ``begin`` the part must begin at that place.
+
     Only alignments whose diagonal stays within the first ``band`` places of
     ``text`` are tried.
     """
     size = band + 1
     padded = np.concatenate([text, np.full(max(0, len(passage) + size - len(text)), 0xFFFFFFFF, np.uint32)])
     steps = np.arange(size)
-    cost = np.zeros(size, np.int64)
+    cost = np.zeros(size, np.int64) if begin is None else np.where(steps < begin, len(passage), steps - begin)
     for i, char in enumerate(passage):
         moved = cost + (padded[i:i + size] != char)
         moved[:-1] = np.minimum(moved[:-1], cost[1:] + 1)
@@ -139,8 +141,8 @@ class Passages:
             if edits <= wide and (best is None or edits < best[2]):
                 # The same alignment from the end finds where the part begins.
                 tail = part[max(0, end - len(passage) - wide):end][::-1]
-                _, back = align(own[::-1], tail, wide)
-                best = begin + end - back, begin + end, edits
+                _, back = align(own[::-1], np.concatenate([np.zeros(wide, np.uint32), tail]), 2 * wide, wide)
+                best = begin + end - (back - wide), begin + end, edits
         return best
 
     def find(self, text: str, places: np.ndarray, hashes: np.ndarray) -> list[dict[str, int]]:

@@ -29,8 +29,8 @@ from shopquant.llm.encoding import token_ids, tokenizer_file
 from shopquant.session import materialized
 from shopquant.sources.tables import read_table
 
-#: Nodes the search may visit.  It bounds the time spent on proving or finding a better plan, never what is packed.
-SEARCH_NODES = 20_000
+#: Steps the search may take.  They bound the time spent on a better plan than best fit, never what is packed.
+SEARCH_STEPS = 2_000_000
 #: Fillings of a sequence that are branched over, least waste first.
 FILLINGS = 16
 
@@ -68,24 +68,31 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [(kind, n) for kinds in groups.values() for kind, n in kinds.items()]
 
 
-def fillings(room: int, lengths: list[int], counts: dict[int, int], waste: int) -> Iterator[tuple[int, ...]]:
+def fillings(room: int, lengths: list[int], counts: dict[int, int], waste: int,
+             steps: list[int]) -> Iterator[tuple[int, ...]]:
     """Undominated sets of pieces that leave at most ``waste`` of ``room`` free, large pieces first.
 
     ``lengths`` ascends.  A set is dominated if two of its pieces could give way
     to one available piece that is at least as long as both and still fits.
+    ``steps`` holds the steps left and is counted down.
     """
 
     def dominated(chosen: tuple[int, ...], free: int) -> bool:
-        for i, x in enumerate(chosen):
-            for y in chosen[i + 1:]:
+        used = Counter(chosen)
+        steps[0] -= len(used) ** 2
+        for x in used:
+            for y in used:
+                if y > x or y == x and used[x] < 2:
+                    continue
                 at = bisect_left(lengths, x + y)
-                if at < len(lengths) and lengths[at] <= x + y + free and counts[lengths[at]] > chosen.count(lengths[at]):
+                if at < len(lengths) and lengths[at] <= x + y + free and counts[lengths[at]] > used[lengths[at]]:
                     return True
         return False
 
     stack = [((), room, len(lengths))]
-    while stack:
+    while stack and steps[0] > 0:
         chosen, free, below = stack.pop()
+        steps[0] -= 1 + len(chosen)
         top = bisect_left(lengths, free + 1, 0, below)
         fits = [i for i in (top - 1,) if i >= 0 and counts[lengths[i]] > chosen.count(lengths[i])]
         if not fits and top:                     # the largest that fits is used up: go on below it
@@ -101,8 +108,8 @@ def fillings(room: int, lengths: list[int], counts: dict[int, int], waste: int)
         stack.append((chosen + (lengths[i],), free - lengths[i], i + 1))
 
 
-def complete_bins(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NODES) -> Plan:
-    """The plan with the fewest sequences the search finds; the fewest possible if it ends within ``nodes``."""
+def complete_bins(counts: dict[int, int], capacity: int, search_steps: int = SEARCH_STEPS) -> Plan:
+    """The plan with the fewest sequences the search finds; the fewest possible if it ends by itself."""
     best = best_fit(counts, capacity)
     total = sum(length * n for length, n in counts.items())
     needed = -(-total // capacity)
@@ -113,13 +120,14 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NOD
     lengths = sorted(x for x, n in left.items() if n)
     plan: Plan = []
     wasted = used = 0
+    steps = [search_steps]
 
     def branches() -> Iterator[tuple[tuple[int, ...], int]]:
         """Ways to fill the sequence of the largest piece left, as many times at once as pieces allow, then once."""
         largest = lengths[-1]
         left[largest] -= 1
         allowed = (size - 1) * capacity - total - wasted
-        found = list(islice(fillings(capacity - largest, lengths, left, allowed), FILLINGS))
+        found = list(islice(fillings(capacity - largest, lengths, left, allowed, steps), FILLINGS))
         left[largest] += 1
         for rest in sorted(found, key=lambda f: -sum(f)):
             kind = (largest, *rest)
@@ -138,7 +146,7 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NOD
                 lengths.remove(x)
 
     trail = [branches()]
-    while trail and nodes:
+    while trail and steps[0] > 0:
         step = next(trail[-1], None)
         if step is None:
             trail.pop()
@@ -148,7 +156,7 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = SEARCH_NOD
                 wasted -= copies * (capacity - sum(kind))
                 used -= copies
             continue
-        nodes -= 1
+        steps[0] -= 1
         kind, copies = step
         free = copies * (capacity - sum(kind))
         if wasted + free > (size - 1) * capacity - total:

@@ -83,8 +83,9 @@ def frequent_words(texts: DataFrame, text_col: str) -> list[str]:
         F.char_length("w").between(1, LONGEST_FREQUENT))
     sketches = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("g")).agg(
         F.expr(f"approx_top_k_accumulate(w, {TRACKED})").alias("s"))
-    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {TRACKED}), {FREQUENT})").alias("top"))
-    return [r["item"] for r in top.first()["top"] or []]
+    # Grouped by a constant, since an empty task's sketch could not be merged.
+    top = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {TRACKED}), {FREQUENT})").alias("top"))
+    return [r["item"] for row in top.collect() for r in row["top"] or []]
 
 
 def token_count(text: Column, model: bytes, frequent: dict[str, int]) -> Column:

@@ -96,12 +96,12 @@ def _matcher(lexicon: Lexicon):
     return found
 
 
-def toxic_weight(text: str, lexicon: Lexicon) -> float:
-    """Weight of the lexicon's words in ``text`` for its length."""
+def toxic_weight(text: str, matcher) -> float:
+    """Weight of the lexicon's words in ``text`` for its length; ``matcher`` comes from :func:`_matcher`."""
     folded = fold(text)
     words: dict[int, float] = {}
     excepted: list[tuple[int, int]] = []
-    for end, (size, weight) in _matcher(lexicon).iter(folded):
+    for end, (size, weight) in matcher.iter(folded):
         start = end + 1 - size
         if weight:
             words[start] = max(weight, words.get(start, 0.0))
@@ -232,7 +232,8 @@ def _fit_curve(points: np.ndarray) -> tuple[float, float]:
 def _weight_column(text: Column, lexicon: Lexicon) -> Column:
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
-        return pd.Series([toxic_weight(t or "", lexicon) for t in texts], dtype="float64")
+        matcher = _matcher(lexicon)
+        return pd.Series([toxic_weight(t or "", matcher) for t in texts], dtype="float64")
 
     return weigh(text)
 
