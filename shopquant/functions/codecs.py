@@ -6,8 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, functions as F, types as T
 
-from shopquant.functions.parse import parse_decimal
-
 
 def utf8_text(c: Column | str) -> Column:
     """Message bytes decoded as UTF-8 text."""
@@ -15,16 +13,21 @@ def utf8_text(c: Column | str) -> Column:
     return c.cast("string")
 
 
-def utf8_bytes(c: Column | str) -> Column:
-    """Text encoded as UTF-8 message bytes."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.encode(c, "UTF-8")
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one well-formed JSON object.
 
+    False for arrays, scalars, truncated text, single-quoted text, and an object
+    with anything after it: in brackets, the text must be a list of one element.
+    """
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & F.try_parse_json(listed).isNotNull()
+                      & (F.json_array_length(listed) == 1), F.lit(False))
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object (false for arrays, scalars,
-    truncated or non-JSON text)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+
+def is_json_number(text: Column, field: str) -> Column:
+    """True when a field of a JSON object is a number, not text holding one."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
 
 
 def decode_json_text(text: Column, fields: Sequence[str]) -> Column:
@@ -44,22 +47,11 @@ def decode_json(text: Column, schema: T.StructType) -> Column:
     return F.when(is_json_object(text), F.from_json(text, schema))
 
 
-def json_number_or_text(c: Column) -> Column:
-    """A JSON field read as text, then as a decimal number (a JSON number or a string
-    holding one), else null."""
-    return parse_decimal(c, trim=False)
-
-
 def encode_json(*cols: Column) -> Column:
     """Serialize named columns as one JSON object, writing nulls as JSON null."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def number_text(c: Column) -> Column:
-    """A number as decimal text that reads back to the same value; null as empty."""
-    return F.coalesce(c.cast("string"), F.lit(""))
-
-
 def encode_csv_line(*cols: Column) -> Column:
     """Join values by commas, unquoted, with a missing value as empty text.
 

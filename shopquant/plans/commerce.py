@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopquant.functions.codecs import decode_json_text, utf8_text
+from shopquant.functions.codecs import decode_json_text, is_json_number, utf8_text
 from shopquant.functions.parse import blank_to_null, parse_decimal, parse_int, parse_wire_time
 from shopquant.functions.stats import exact_sum
 from shopquant.operators.keyed import pick_per_key, upsert_table
@@ -80,8 +80,10 @@ def payment_method_summary(lines: DataFrame) -> DataFrame:
 def decode_clicks(feed: DataFrame) -> DataFrame:
     """One typed click per click id (earliest message wins).  Empty titles and
     zero, negative or missing prices become null; product id "0" is kept."""
-    ev = decode_json_text(utf8_text("value"), CLICK_FIELDS)
-    msgs = feed.select("timestamp", "partition", "offset", *[ev[f].alias(f) for f in CLICK_FIELDS])
+    text = utf8_text("value")
+    ev = decode_json_text(text, CLICK_FIELDS)
+    fields = {f: ev[f] for f in CLICK_FIELDS} | {"price": F.when(is_json_number(text, "price"), ev["price"])}
+    msgs = feed.select("timestamp", "partition", "offset", *[c.alias(f) for f, c in fields.items()])
     first = pick_per_key(msgs.where(F.col("click_id").isNotNull()), ["click_id"], LATEST_MESSAGE,
                          latest=False)
     price = parse_decimal("price")

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from shopquant.functions.codecs import csv_field, encode_csv_line, split_csv_line, utf8_text
+from shopquant.functions.codecs import csv_field, encode_csv_line, is_json_object, split_csv_line, utf8_text
 from shopquant.functions.dates import epoch_seconds_at_midnight, is_weekend
 from shopquant.functions.parse import parse_date, parse_decimal, parse_long, parse_wire_time, strip_ws
 from shopquant.operators.keyed import pick_per_key, upsert_table
@@ -71,7 +71,7 @@ def _records(payload: Column, fields: list[str]) -> Column:
     their shortest decimal form); null when the payload does not parse."""
     rec = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     schema = T.StructType([T.StructField("data", T.ArrayType(rec))])
-    return F.from_json(payload, schema)["data"]
+    return F.when(is_json_object(payload), F.from_json(payload, schema)["data"])
 
 
 def quote_messages(payloads: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
@@ -93,12 +93,6 @@ def title_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c[:1].upper() + c[1:].lower() for c in df.columns])
 
 
-def backfill_frame(records: DataFrame) -> DataFrame:
-    """Bar records (see :func:`bar_records`) shaped as a backfill file: the response
-    fields plus the ticker as ``stockCode``, names title-cased."""
-    return title_case_columns(records.select(*BAR_RECORD_FIELDS, F.col("symbol").alias("stockCode")))
-
-
 def load_backfill(spark: SparkSession, path: str, table_root: str,
                   order: list[Column] | None = None) -> DataFrame:
     """Load backfill CSV files into the keyed bar table (upsert by symbol and date)."""
@@ -133,49 +127,44 @@ def _bar_reads() -> Column:
     return cond
 
 
-def typed_bars(rows: DataFrame) -> DataFrame:
-    """Bar table columns from text columns named as in the table."""
-    return rows.select(
-        "symbol", parse_date(F.substring("trading_date", 1, 10)).alias("trading_date"),
-        *[parse_decimal(c).alias(c) for c in ("high", "low", "open", "close")],
-        parse_long("volume").alias("volume"))
-
-
 def land_bar_messages(messages: DataFrame, root: str, max_rows_per_file: int = 10_000) -> None:
     """Land bar messages as CSV under the fetch day (``year=/month=/day=`` folders)
     with the consumer's header, at most ``max_rows_per_file`` rows per file.
 
-    A landing keeps, for each symbol and trading date, the newest fetched
-    snapshot: a bar message is a snapshot of that day's bar, so older snapshots
-    of the same flush are superseded.
+    Every message lands.  Below the day, a folder names the landing by its newest
+    fetch time, and one in it numbers the copies of a symbol and trading date from
+    the newest, so loading can tell which readable copy is the latest.
     """
+    newest = messages.agg(F.date_format(F.max("fetched_at"), "yyyyMMddHHmmssSSS")).first()[0]
     f = split_csv_line(F.col("value"))
     rows = messages.select(
         "fetched_at", *[csv_field(f, i + 1).alias(name) for i, name in enumerate(LANDED_BAR_HEADER)])
     rows = rows.withColumn("__key_day", F.substring(F.col(" Trading date"), 1, 10))
-    newest = pick_per_key(rows, ["Symbol", "__key_day"], ["fetched_at"], latest=True)
-    out = newest.select(*LANDED_BAR_HEADER, F.year("fetched_at").alias("year"),
-                        F.month("fetched_at").alias("month"), F.dayofmonth("fetched_at").alias("day"))
+    copies = Window.partitionBy("Symbol", "__key_day").orderBy(F.desc("fetched_at"), *LANDED_BAR_HEADER)
+    out = rows.withColumn("copy", F.row_number().over(copies)).select(
+        *LANDED_BAR_HEADER, F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month"),
+        F.dayofmonth("fetched_at").alias("day"), F.lit(newest).alias("landing"), "copy")
     (out.write.mode("append")
      .option("header", True).option("maxRecordsPerFile", max_rows_per_file)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .partitionBy("year", "month", "day").csv(root))
+     .partitionBy("year", "month", "day", "landing", "copy").csv(root))
 
 
 def read_landed_bars(spark: SparkSession, root: str) -> DataFrame:
     """Landed bar files renamed to the table's columns and typed; of one symbol and
-    trading date, the latest fetch day wins."""
+    trading date, the latest fetched copy whose fields all read wins."""
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).csv(root))
     renamed = raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in LANDED_TO_TABLE.items()],
-                         "year", "month", "day")
+                         F.col("landing").cast("string").alias("landing"), "copy")
     typed = renamed.select(
         "symbol", parse_date(F.substring("trading_date", 1, 10)).alias("trading_date"),
         *[parse_decimal(c).alias(c) for c in ("high", "low", "open", "close")],
         parse_long("volume").alias("volume"),
-        F.make_date("year", "month", "day").alias("__landed"))
+        "landing", (-F.col("copy")).alias("newness"))
     typed = typed.where(_bar_reads())
-    return pick_per_key(typed, ["symbol", "trading_date"], ["__landed"], latest=True).drop("__landed")
+    return pick_per_key(typed, ["symbol", "trading_date"], ["landing", "newness"], latest=True).drop(
+        "landing", "newness")
 
 
 def read_backfill_bars(spark: SparkSession, path: str, order: list[Column] | None = None) -> DataFrame:

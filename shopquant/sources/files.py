@@ -3,7 +3,7 @@
 ``EXACT_CSV`` writes text so that it reads back unchanged: fields are quoted
 with ``"`` and a quote inside is doubled (so ``\\""`` in review text stays one
 field), leading and trailing spaces are kept, an empty string stays empty and a
-null is written as ``\\N``.  Files may hold line breaks inside quoted fields, so
+null is written as two U+FFFF, which no text holds.  Files may hold line breaks inside quoted fields, so
 they are read with ``multiLine``; each file is then read by one task, which is
 why writers cap the rows per file.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-NULL_MARK = "\\N"
+NULL_MARK = "\uffff\uffff"
 
 EXACT_CSV_WRITE = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": NULL_MARK,
