@@ -35,7 +35,10 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     payload = [c for c in df.columns if c not in keys]
-    fields = [o.alias(f"__o{i}") for i, o in enumerate(order_cols)] + [F.col(c) for c in payload]
+    # An order column that is also a result is stored once.
+    named = [o for o in dict.fromkeys(o for o in order if isinstance(o, str)) if o in payload]
+    fields = [F.col(o) if isinstance(o, str) and o in named else c.alias(f"__o{i}")
+              for i, (o, c) in enumerate(zip(order, order_cols))] + [F.col(c) for c in payload if c not in named]
     agg = F.max if latest else F.min
     picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias(_WIN))
     return picked.select(*[F.col(c) if c in keys else F.col(f"{_WIN}.{c}").alias(c) for c in df.columns])

@@ -7,7 +7,9 @@ Both topics are at-least-once, so every report first keeps one message per id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopquant.functions.codecs import decode_json_text, is_json_number, utf8_text
 from shopquant.functions.parse import blank_to_null, parse_decimal, parse_int, parse_wire_time
@@ -35,14 +37,14 @@ def checkout_messages(feed: DataFrame) -> DataFrame:
     return feed.select("timestamp", "partition", "offset", *[ev[f].alias(f) for f in CHECKOUT_FIELDS])
 
 
-def type_checkout(text: DataFrame) -> DataFrame:
-    """Typed checkout columns from text fields (other columns dropped)."""
+def type_checkout(text: DataFrame, *more: Column) -> DataFrame:
+    """Typed checkout columns from text fields, and ``more`` (other columns dropped)."""
     return text.select(
         "checkout_id", "user_id", "product_id",
         parse_decimal("price").alias("price"), "payment_method",
         parse_int("num_product").alias("num_product"),
         "shipping_address", "billing_address", "user_agent", "ip_address",
-        parse_wire_time("datetime_occured").alias("datetime_occured"))
+        parse_wire_time("datetime_occured").alias("datetime_occured"), *more)
 
 
 def checkout_lines(feed: DataFrame, *, keep_text_time: bool = False) -> DataFrame:
@@ -51,11 +53,7 @@ def checkout_lines(feed: DataFrame, *, keep_text_time: bool = False) -> DataFram
     checkout_id are left out."""
     msgs = checkout_messages(feed).where(F.col("checkout_id").isNotNull())
     latest = pick_per_key(msgs, ["checkout_id"], LATEST_MESSAGE, latest=True)
-    typed = type_checkout(latest)
-    if keep_text_time:
-        typed = typed.join(latest.select("checkout_id", F.col("datetime_occured").alias("time_text")),
-                           on="checkout_id")
-    return typed
+    return type_checkout(latest, *[F.col("datetime_occured").alias("time_text")] * keep_text_time)
 
 
 def load_checkout_table(spark: SparkSession, feed: DataFrame, table_root: str) -> DataFrame:
@@ -77,20 +75,21 @@ def payment_method_summary(lines: DataFrame) -> DataFrame:
         F.avg("num_product").alias("avg_basket_size"))
 
 
-def decode_clicks(feed: DataFrame) -> DataFrame:
-    """One typed click per click id (earliest message wins).  Empty titles and
+def decode_clicks(feed: DataFrame, columns: Sequence[str] = CLICK_FIELDS) -> DataFrame:
+    """One typed click per click id (earliest message wins), with only ``columns``
+    decoded and shuffled.  Empty titles and
     zero, negative or missing prices become null; product id "0" is kept."""
     text = utf8_text("value")
     ev = decode_json_text(text, CLICK_FIELDS)
     fields = {f: ev[f] for f in CLICK_FIELDS} | {"price": F.when(is_json_number(text, "price"), ev["price"])}
-    msgs = feed.select("timestamp", "partition", "offset", *[c.alias(f) for f, c in fields.items()])
+    msgs = feed.select("timestamp", "partition", "offset", *[
+        fields[f].alias(f) for f in dict.fromkeys(["click_id", *columns])])
     first = pick_per_key(msgs.where(F.col("click_id").isNotNull()), ["click_id"], LATEST_MESSAGE,
                          latest=False)
     price = parse_decimal("price")
-    return first.select(
-        "click_id", "user_id", "product_id", blank_to_null("product_title").alias("product_title"),
-        F.when(price > 0, price).alias("price"), "url", "user_agent", "ip_address",
-        parse_wire_time("datetime_occured").alias("datetime_occured"))
+    typed = {"product_title": blank_to_null("product_title"), "price": F.when(price > 0, price),
+             "datetime_occured": parse_wire_time("datetime_occured")}
+    return first.select(*[typed.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def click_price_ranges(clicks: DataFrame) -> DataFrame:
@@ -243,13 +242,15 @@ def run_click_feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_click_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return click_price_ranges(decode_clicks(_feed(spark, data_dir, "click_feed")))
+    return click_price_ranges(decode_clicks(
+        _feed(spark, data_dir, "click_feed"), ["click_id", "product_id", "price", "datetime_occured"]))
 
 
 def run_product_click_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_click_conversion(decode_clicks(_feed(spark, data_dir, "click_feed")),
+    return product_click_conversion(decode_clicks(_feed(spark, data_dir, "click_feed"), ["product_id", "user_id"]),
                                     checkout_lines(_feed(spark, data_dir, "checkout_feed")))
 
 
 def run_visit_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visit_baskets(decode_clicks(_feed(spark, data_dir, "click_feed")))
+    return visit_baskets(decode_clicks(
+        _feed(spark, data_dir, "click_feed"), ["click_id", "user_id", "product_id", "datetime_occured"]))

@@ -89,13 +89,6 @@ def topic_batch(spark: SparkSession, source: str | Mapping[str, str]) -> DataFra
     return spark.read.schema(ENVELOPE).parquet(source)
 
 
-def read_source(spark: SparkSession, fmt: str, path: str | None = None, **options: str) -> DataFrame:
-    """Any batch source by format and options, e.g. a keyed table through its
-    connector (``org.apache.spark.sql.cassandra`` with ``keyspace`` and ``table``)."""
-    reader = spark.read.format(fmt).options(**options)
-    return reader.load(path) if path else reader.load()
-
-
 def publish(messages: DataFrame, sink: str | Mapping[str, str]) -> None:
     """Publish messages (``topic``, ``key``, ``value`` as text or bytes), unkeyed
     when ``key`` is null: to Kafka when ``sink`` holds Kafka options, else

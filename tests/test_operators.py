@@ -54,10 +54,10 @@ def test_rolling_csv_caps_rows_per_file(spark, tmp_folder):
     root = f"{tmp_folder}/rolling"
     market.land_bar_messages(msgs, root, max_rows_per_file=2)
     folder = f"{root}/year=2024/month=1/day=5"
-    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    files = [os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".csv")]
     assert len(files) == 3
     for f in files:
-        with open(os.path.join(folder, f)) as h:
+        with open(f) as h:
             assert h.readline().rstrip("\n") == "Symbol, Open, High, Low, Close, Volume, Trading date"
     assert market.read_landed_bars(spark, root).count() == 5
 
