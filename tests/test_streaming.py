@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shopquant.operators.sessions import sessionize
 from shopquant.plans import feeds, reviews
+from shopquant.plans.market import tick_latest_price
+from shopquant.schemas import ENVELOPE
 from shopquant.streaming import jobs
 from tests.compare import assert_same
 
@@ -80,20 +82,6 @@ def test_landing_scores_match_batch_scorer(spark, sf001):
     assert landed.where((F.col("scores") < -1) | (F.col("scores") > 1)).count() == 0
 
 
-def test_stream_dedup_equals_batch(spark, sf001, tmp_folder):
-    base = f"{tmp_folder}/dedup_restart"
-    topic = f"{base}/topic"
-    os.makedirs(topic)
-    paths = _split_feed(spark, f"{sf001}/review_feed.parquet", f"{base}/parts", 4)
-    lex = jobs.lexicon_map(spark.read.parquet(f"{sf001}/sentiment_lexicon.parquet"))
-    for i in range(4):
-        _stage(paths, topic, i)
-        jobs.start_store(spark, topic, jobs._review_rows(lex), f"{base}/store", f"{base}/chk").awaitTermination()
-    got = jobs.reviews_view(spark, f"{base}/store").select(*feeds.run_review_feed_dedup(spark, sf001).columns)
-    want = feeds.run_review_feed_dedup(spark, sf001)
-    assert got.count() == want.count() and got.exceptAll(want).count() == 0
-
-
 def test_checkout_index_restart(spark, sf001, tmp_folder):
     base = f"{tmp_folder}/index_restart"
     topic = f"{base}/topic"
@@ -101,11 +89,9 @@ def test_checkout_index_restart(spark, sf001, tmp_folder):
     paths = _split_feed(spark, f"{sf001}/checkout_feed.parquet", f"{base}/parts", 3)
     for i in range(3):
         _stage(paths, topic, i)
-        for q in jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk"):
-            q.awaitTermination()
+        jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk").awaitTermination()
         # running again with nothing new changes nothing
-        for q in jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk"):
-            q.awaitTermination()
+        jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk").awaitTermination()
     assert_same(jobs.checkout_index_view(spark, f"{base}/index"), sf001, jobs.CHECKOUT_STREAM_INDEX_SQL)
 
 
@@ -152,12 +138,10 @@ def test_latest_start_skips_existing_messages(spark, sf001, tmp_folder):
     os.makedirs(topic)
     paths = _split_feed(spark, f"{sf001}/checkout_feed.parquet", f"{base}/parts", 2)
     _stage(paths, topic, 0)
-    for q in jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk", starting="latest"):
-        q.awaitTermination()
+    jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk", starting="latest").awaitTermination()
     assert jobs.checkout_index_view(spark, f"{base}/index").count() == 0
     _stage(paths, topic, 1)
-    for q in jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk", starting="latest"):
-        q.awaitTermination()
+    jobs.start_checkout_index(spark, topic, f"{base}/index", f"{base}/chk", starting="latest").awaitTermination()
     got = jobs.checkout_index_view(spark, f"{base}/index")
     second = spark.read.parquet(paths[1])
     from shopquant.plans.commerce import parse_checkouts
@@ -178,41 +162,55 @@ def test_bar_landing_stream_loads_same_table(spark, sf001, tmp_folder):
     assert_same(market.read_landed_bars(spark, f"{base}/landing"), sf001, market.BARS_SQL)
 
 
-LIVE = [(jobs.run_live_click_sessions, jobs.run_click_sessions),
-        (jobs.run_live_hourly_revenue, jobs.run_checkout_hourly_revenue),
-        (jobs.run_live_daily_review_stats, jobs.run_product_daily_review_stats),
-        (jobs.run_live_heavy_hitters, jobs.run_review_heavy_hitter_products)]
+def _messages(spark, folder, rows):
+    """A topic file of ``(value, minute, offset)`` messages."""
+    at = dt.datetime(2024, 3, 1, 12)
+    spark.createDataFrame(
+        [(None, bytearray(v.encode()), "t", 0, o, at + dt.timedelta(minutes=m), 0) for v, m, o in rows],
+        ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
 
 
-@pytest.mark.parametrize("live,exact", LIVE, ids=[p[0].__name__ for p in LIVE])
-def test_stateful_reports_equal_store_views(spark, sf001, live, exact):
-    a, b = live(spark, sf001), exact(spark, sf001)
-    assert a.dtypes == b.dtypes
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+@pytest.mark.parametrize("together", [True, False], ids=["one batch", "across restarts"])
+def test_live_reports_take_the_right_copy(spark, tmp_folder, together):
+    """Of several copies of an id, checkouts and ticks take the latest and clicks and reviews the earliest."""
+    base = f"{tmp_folder}/copies_{together}"
 
+    def report(name, row, shape, copies, latest):
+        for part in [copies] if together else [[c] for c in copies]:
+            _messages(spark, f"{base}/{name}", part)
+            jobs.start_current_rows(shape(jobs.topic_stream(spark, f"{base}/{name}")), row.split()[0], f"{base}/{name}-rows",
+                                    f"{base}/{name}-chk", latest=latest).awaitTermination()
+        return jobs.current_rows(spark, f"{base}/{name}-rows", row.split()[0], row)
 
-def test_stateful_sessions_survive_restarts(spark, sf001, tmp_folder):
-    base = f"{tmp_folder}/sessions_restart"
-    topic = f"{base}/topic"
-    os.makedirs(topic)
-    paths = _split_feed(spark, f"{sf001}/click_feed.parquet", f"{base}/parts", 3)
-    for i in range(3):
-        _stage(paths, topic, i)
-        jobs.start_updates(jobs.live_click_sessions(jobs.topic_stream(spark, topic)), f"{base}/out", f"{base}/chk",
-                           mode="complete").awaitTermination()
-    got = jobs.complete_view(spark, f"{base}/out", jobs.SESSION_SCHEMA).withColumn(
-        "products", F.col("products").cast("bigint"))
-    assert_same(got, sf001, jobs.CLICK_SESSIONS_SQL)
+    line = '{"checkout_id":"c","user_id":"u","price":%s,"datetime_occured":"2024-03-01 10:00:00"}'
+    lines = report("lines", jobs.CHECKOUT_LINE, jobs.checkout_line_messages,
+                   [(line % 1, 1, 1), (line % 5, 9, 2), (line % 3, 4, 3)], True)
+    assert [tuple(r)[1:] for r in jobs.hourly_revenue(lines).collect()] == [(1, 1, 5.0, 1)]
+
+    click = '{"click_id":"k","user_id":"u","product_id":"%s","datetime_occured":"2024-03-01 10:0%s:00"}'
+    clicks = report("clicks", jobs.CLICK, jobs.click_messages, [(click % ("b", 2), 5, 1), (click % ("a", 1), 2, 2)], False)
+    assert [r["session_start"].minute for r in jobs.click_sessions(clicks).collect()] == [1]
+
+    review = '{"review_id":"r","product_id":"%s"}'
+    reviews_ = report("reviews", jobs.REVIEWED_PRODUCT, jobs.review_messages, [(review % "late", 5, 1), (review % "early", 2, 2)],
+                      False)
+    assert [tuple(r) for r in jobs.heavy_hitter_products(reviews_).collect()] == [("early", 1)]
 
+    # A later copy without a price withdraws the earlier one, so the tick before it is the latest known.
+    tick = "AAA,%s,10,,,,,,,2024-03-01 10:0%s:00"
+    ticks = report("ticks", jobs.TICK, jobs.tick_messages, [(tick % (7, 1), 1, 1), (tick % (8, 2), 2, 2), (tick % ("", 2), 3, 3)],
+                   True)
+    assert [r["price"] for r in tick_latest_price(ticks).collect()] == [7.0]
 
-def test_stateful_revenue_survives_restarts(spark, sf001, tmp_folder):
-    base = f"{tmp_folder}/revenue_restart"
+
+def test_sessions_survive_restarts(spark, sf001, tmp_folder):
+    base = f"{tmp_folder}/sessions_restart"
     topic = f"{base}/topic"
     os.makedirs(topic)
-    paths = _split_feed(spark, f"{sf001}/checkout_feed.parquet", f"{base}/parts", 3)
+    paths = _split_feed(spark, f"{sf001}/click_feed.parquet", f"{base}/parts", 3)
     for i in range(3):
         _stage(paths, topic, i)
-        jobs.start_updates(jobs.live_hourly_revenue(jobs.topic_stream(spark, topic)), f"{base}/out",
-                           f"{base}/chk").awaitTermination()
-    got = jobs.updates_view(spark, f"{base}/out", jobs.HOURLY_SCHEMA, ["hour_start"])
-    assert_same(got, sf001, jobs.CHECKOUT_HOURLY_REVENUE_SQL)
+        jobs.start_current_rows(jobs.click_messages(jobs.topic_stream(spark, topic)), "click_id", f"{base}/out", f"{base}/chk",
+                                latest=False).awaitTermination()
+    assert_same(jobs.click_sessions(jobs.current_rows(spark, f"{base}/out", "click_id", jobs.CLICK)), sf001,
+                jobs.CLICK_SESSIONS_SQL)
