@@ -56,6 +56,14 @@ def checkout_lines(feed: DataFrame, *, keep_text_time: bool = False) -> DataFram
     return type_checkout(latest, *[F.col("datetime_occured").alias("time_text")] * keep_text_time)
 
 
+def checkout_fields(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The lines of :func:`checkout_lines` with only ``fields`` decoded, shuffled and returned."""
+    msgs = checkout_messages(feed).where(F.col("checkout_id").isNotNull()).select("checkout_id", *LATEST_MESSAGE, *fields)
+    typed = {"price": parse_decimal("price"), "num_product": parse_int("num_product"),
+             "datetime_occured": parse_wire_time("datetime_occured")}
+    return pick_per_key(msgs, ["checkout_id"], LATEST_MESSAGE).select(*[typed.get(f, F.col(f)).alias(f) for f in fields])
+
+
 def load_checkout_table(spark: SparkSession, feed: DataFrame, table_root: str) -> DataFrame:
     """Upsert the feed's checkout lines into the keyed checkout table at
     ``table_root`` (a new version each load); a reload changes nothing."""
@@ -248,7 +256,7 @@ def run_click_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_product_click_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_click_conversion(decode_clicks(_feed(spark, data_dir, "click_feed"), ["product_id", "user_id"]),
-                                    checkout_lines(_feed(spark, data_dir, "checkout_feed")))
+                                    checkout_fields(_feed(spark, data_dir, "checkout_feed"), ["product_id", "user_id"]))
 
 
 def run_visit_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

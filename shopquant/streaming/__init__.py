@@ -1,24 +1,14 @@
 """Streaming jobs over the platform's topics.
 
-Every job reads a topic with Structured Streaming and keeps its output
-restartable from a checkpoint:
+Every job reads a topic with Structured Streaming and is restartable from a
+checkpoint:
 
 * file sinks (landing, raw archive) commit each micro-batch through the sink's
   own log, so a restart neither loses nor repeats rows;
-* keyed outputs (document indexes, deduplicated events) are written by
-  ``foreachBatch`` into one folder per micro-batch id; a replayed batch rewrites
-  the same folder with the same rows, and the current view resolves the winning
-  row per key over all committed batches.
-
-Live reports (hourly revenue, click sessions, daily review stats, heavy
-hitters) are stateful streaming aggregations - deduplication by id, then
-``groupBy`` over hours, days, products or session windows - whose state is kept
-in the checkpoint.  Without a watermark no state is evicted, so late rows
-always count; a watermark bounds the state at the price of dropping rows later
-than it.  Update-mode reports land their changed rows per micro-batch and are
-read as the newest row per key; complete-mode reports (sessions, whose windows
-merge) land the whole result.  Each report also has an exact batch form over
-the keyed stores, used to check the stream and to rebuild a report from
-scratch.  The latest tick price stays a view over the tick document store,
-since a document's newest message may withdraw its price.
+* document indexes add each micro-batch to a table, and their views take the
+  winning message per document, so a replayed batch changes nothing;
+* live reports (hourly revenue, click sessions, daily review stats, heavy hitters,
+  latest prices) and product profiles keep the current row per id in the state
+  store and add the changed rows to a table, from which the report is read.  Late
+  messages count however late, and a later copy may replace what an earlier one said.
 """
