@@ -36,7 +36,7 @@ def _file_source(path: str) -> tuple[str, str | None]:
 
 def topic_stream(spark: SparkSession, source: str | Mapping[str, str], *,
                  starting: str = "earliest", max_files_per_trigger: int | None = None,
-                 start_marks: str | None = None) -> DataFrame:
+                 start_marks: str | None = None, present_before: str | None = None) -> DataFrame:
     """A topic as a streaming DataFrame of envelopes.
 
     ``source`` is either Kafka options (``kafka.bootstrap.servers``, ``subscribe``)
@@ -47,7 +47,8 @@ def topic_stream(spark: SparkSession, source: str | Mapping[str, str], *,
     For a file topic, ``latest`` needs ``start_marks``: a folder where the highest
     offset of every partition present at the first start is saved (one row per
     topic partition).  Later starts reuse the saved marks, so a restart neither
-    skips nor replays messages.
+    skips nor replays messages.  With ``present_before``, only messages that arrived
+    before that time count as present at the first start.
     """
     if isinstance(source, Mapping):
         reader = spark.readStream.format("kafka").option("startingOffsets", starting)
@@ -65,16 +66,17 @@ def topic_stream(spark: SparkSession, source: str | Mapping[str, str], *,
         return stream
     if starting != "latest" or not start_marks:
         raise ValueError("a file topic starts at 'earliest', or at 'latest' with start_marks")
-    marks = _start_marks(spark, source, start_marks)
+    marks = _start_marks(spark, source, start_marks, present_before)
     # One row per topic partition: a bounded table, joined to the stream by partition.
     joined = stream.join(F.broadcast(marks), on="partition", how="left")
     return joined.where(F.col("__mark").isNull() | (F.col("offset") > F.col("__mark"))).drop("__mark")
 
 
-def _start_marks(spark: SparkSession, source: str, marks_path: str) -> DataFrame:
+def _start_marks(spark: SparkSession, source: str, marks_path: str, present_before: str | None) -> DataFrame:
     from shopquant.session import path_exists
     if not path_exists(spark, f"{marks_path}/_SUCCESS"):
-        (topic_batch(spark, source).groupBy("partition").agg(F.max("offset").alias("__mark"))
+        present = F.lit(True) if present_before is None else F.col("timestamp") < F.lit(present_before).cast("timestamp_ntz")
+        (topic_batch(spark, source).where(present).groupBy("partition").agg(F.max("offset").alias("__mark"))
          .write.mode("errorifexists").parquet(marks_path))
     return spark.read.parquet(marks_path)
 
