@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from shopquant.functions.parse import nan_to_null
 from shopquant.functions.sentiment import MAX_INLINE_LEXICON, add_sentiment, lexicon_map, tokens
@@ -134,15 +134,12 @@ def user_review_activity(store: DataFrame) -> DataFrame:
 def product_rating_histogram(store: DataFrame) -> DataFrame:
     """Reviews per (product, star value) and each value's share of the product's reviews.
 
-    The per-product total is a second aggregate joined back on product_id; both
-    sides are one row per group, so the join is cheap next to the scan.
+    The total is taken over the counted rows, a few per product, so one scan is enough.
     """
     counted = (store.withColumn("star", nan_to_null(F.col("star_rating")))
                .groupBy("product_id", "star").agg(F.count(F.lit(1)).alias("reviews")))
-    totals = counted.groupBy(F.col("product_id").alias("__pid")).agg(F.sum("reviews").alias("__total"))
-    return (counted.join(totals, on=F.col("product_id").eqNullSafe(F.col("__pid")))
-            .select("product_id", "star", "reviews",
-                    (F.col("reviews") / F.col("__total")).alias("share")))
+    total = F.sum("reviews").over(Window.partitionBy("product_id"))
+    return counted.select("product_id", "star", "reviews", (F.col("reviews") / total).alias("share"))
 
 
 def product_distinct_reviewers_approx(store: DataFrame, lg_k: int = 14) -> DataFrame:

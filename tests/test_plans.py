@@ -48,3 +48,13 @@ def test_reports_read_only_needed_columns(spark, sf0001):
 def test_winner_per_key_combines_map_side(spark, sf0001):
     plan = plan_text(feeds.run_review_feed_dedup(spark, sf0001))
     assert "partial_max" in plan or "partial_min" in plan
+
+
+def test_histogram_scans_once(spark, sf0001):
+    plan = plan_text(reviews.run_product_rating_histogram(spark, sf0001))
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_export_lines_stay_where_they_lie(spark, sf0001):
+    plan = plan_text(catalog.run_export_tsv_parse(spark, sf0001))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
