@@ -4,6 +4,11 @@ Markup is stripped into lines, one per block element.  Menus, footers, forms and
 other page furniture leave lines without text.  The length of text summed over a
 sliding window of lines surges where the article begins and dives where it ends;
 the text between is kept.
+
+``article`` and ``main`` elements are a hint.  Where they hold most of the page's
+text, they are read as one passage, and text around them must surge higher to count.
+Where they don't, as on a page whose only ``article`` is a teaser, each is a passage
+like any other.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from shopquant.sources.tables import read_table
 
 WINDOW = 3                  # lines whose text lengths are summed
 SURGE = 0.2                 # a text block must reach this share of the page's fullest window
+STRAY_SURGE = 0.5           # the share for text around the elements that hold most of the page's text
 
 #: Elements that stay within a line of text; every other element begins a new line.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt
@@ -48,21 +54,23 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         FURNITURE_WORDS.search("".join(m)) for m in MARKS.findall(attributes)))
 
 
-def text_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's lines in order, each with whether it lies in an ``article`` or ``main`` element.
+def text_lines(page: str) -> list[tuple[str, int]]:
+    """The page's lines in order, each with the number of the ``article`` or ``main`` element it lies in, or 0.
+
+    Elements inside another such element have its number.
 
     Page furniture yields ``WINDOW`` empty lines, so it separates the text around it.
     """
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    articles = 0
+    articles = number = 0           # article and main elements open, and outermost ones met
     skipped, depth = "", 0          # the furniture element we are in, and how many of its name are open
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if line:
-            lines.append((line, articles > 0))
+            lines.append((line, number if articles else 0))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -87,37 +95,52 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             articles -= tag in ("article", "main") and articles > 0
         elif tag in ("article", "main"):
             # An article inside a marked-off part, such as a reader's comment, is skipped with it.
+            number += not articles
             articles += 1
         elif tag not in VOID and _is_furniture(tag, attributes, articles > 0):
             end_line()
             skipped, depth = tag, 1
-            lines.extend([("", articles > 0)] * WINDOW)
+            lines.extend([("", number if articles else 0)] * WINDOW)
     if not skipped:
         parts.append(page[at:])
     end_line()
     return lines
 
 
+def passages(lines: list[tuple[str, int]]) -> list[tuple[list[int], int, bool]]:
+    """Runs of text between dives, each as the places of its lines, its fullest window and whether it is stray.
+
+    Stray text lies outside the marked elements of a page that has most of its text in them.
+    """
+    inside = sum(len(line) for line, element in lines if element)
+    trusted = 2 * inside > sum(len(line) for line, _ in lines)
+    flows: dict[int, list[int]] = {}            # a marked element doesn't interrupt the text around it
+    for i, (_, element) in enumerate(lines):
+        flows.setdefault(min(element, 1) if trusted else element, []).append(i)
+    found = []
+    for element, places in flows.items():
+        lengths = [len(lines[i][0]) for i in places]
+        sums = [sum(lengths[k:k + WINDOW]) for k in range(len(places) + 1)]
+        run: list[int] = []
+        fullest = 0
+        for k, i in enumerate([*places, -1]):
+            if k < len(places) and lengths[k]:
+                run.append(i)
+                fullest = max(fullest, sums[k])
+            elif run and (k == len(places) or not sums[k] and not element):
+                # The dive: a whole window without text.  Within a marked element it is only an interruption.
+                found.append((run, fullest, trusted and not element))
+                run, fullest = [], 0
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The article of an HTML page, one line per block; empty if the page has no text."""
     lines = text_lines(page or "")
-    # Where the page marks its article, all text in it counts and none outside.
-    marked = any(line and inside for line, inside in lines)
-    texts = [line if inside or not marked else "" for line, inside in lines]
-    lengths = [len(line) for line in texts]
-    sums = [sum(lengths[i:i + WINDOW]) for i in range(len(texts) + 1)]
-    surge = 0 if marked else SURGE * max(sums)
-    kept: list[str] = []
-    block: list[str] = []
-    surged = False
-    for i, line in enumerate([*texts, ""]):
-        if line:
-            block.append(line)
-            surged |= sums[i] >= surge
-        elif block and not sums[i]:                 # the dive: a whole window without text
-            kept.extend(block if surged else ())
-            block, surged = [], False
-    return "\n".join(kept)
+    found = passages(lines)
+    peak = max((fullest for _, fullest, _ in found), default=0)
+    kept = [i for run, fullest, stray in found if fullest >= (STRAY_SURGE if stray else SURGE) * peak for i in run]
+    return "\n".join(lines[i][0] for i in sorted(kept))
 
 
 def main_text_column(page: Column) -> Column:
