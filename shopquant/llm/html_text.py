@@ -3,7 +3,8 @@
 Markup is stripped into lines, one per block element.  Menus, footers, forms and
 other page furniture leave lines without text.  The length of text summed over a
 sliding window of lines surges where the article begins and dives where it ends;
-the text between is kept.
+the text between is kept.  An element that looks like furniture but holds the
+article, such as a form around the whole page, is no furniture.
 
 ``article`` and ``main`` elements are a hint.  Where they hold most of the page's
 text, they are read as one passage, and text around them must surge higher to count.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -31,6 +33,17 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the article's text.
 FURNITURE = frozenset("nav footer aside form button select dialog menu noscript template head iframe svg object".split())
+#: Opening one of these ends an open paragraph.
+ENDS_P = frozenset("""address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section table ul""".split())
+#: Opening one of these ends the open elements named with it, unless a list or table has begun in them.
+ENDS_ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+              **dict.fromkeys(("thead", "tbody", "tfoot"), ("thead", "tbody", "tfoot"))}
+LISTS = ("ul", "ol", "menu", "dl", "table")
+IN_HEAD = frozenset("base link meta noscript template".split())
+TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
+#: A stray end tag in one of these doesn't end an element around it.
+CLOSED_OFF = ("article", "main", "td", "th")
 #: Words in an element's class, id or role that mark page furniture.
 FURNITURE_WORDS = re.compile(
     r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|popup|modal|
@@ -45,13 +58,122 @@ MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
+def _marked_off(attributes: str) -> bool:
+    return bool(attributes) and bool(HIDDEN.search(attributes) or any(
+        FURNITURE_WORDS.search("".join(m)) for m in MARKS.findall(attributes)))
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    return tag not in ("html", "body") and _marked_off(attributes)
+
+
+def _fullest(lengths: list[int]) -> int:
+    return max((sum(lengths[i:i + WINDOW]) for i in range(len(lengths))), default=0)
+
+
+class Outline:
+    """The elements open at a place in the page, and the boxes: the page itself (0) and each furniture element."""
+
+    def __init__(self) -> None:
+        self.stack = [("", 0, 0)]               # tag, box and outermost article or main element
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.parents = [0]
+        self.may_wrap = [True]                  # whether the box can turn out to hold the page's article
+        self.articles = [0]
+        self.marked = 0
+        self.inline: list | None = None         # furniture within a line: tag, open elements of that name, stack, box
+
+    def here(self) -> tuple[int, int]:
+        """The box and the marked element we are in."""
+        _, box, element = self.stack[-1]
+        return self.inline[3] if self.inline else box, element
+
+    def _last(self, tags: tuple[str, ...]) -> int:
+        return max([self.places[t][-1] for t in tags if self.places[t]], default=0)
+
+    def _cut(self, size: int) -> None:
+        while len(self.stack) > size:
+            self.places[self.stack.pop()[0]].pop()
+        if self.inline and size < self.inline[2]:
+            self.inline = None
+
+    def end_implied(self, tag: str) -> None:
+        """End the elements that ``tag`` ends by beginning."""
+        if self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self._cut(len(self.stack) - 1)
+        if tag in ENDS_P and self.places["p"]:
+            at = self._last(("p",))
+            if at > self._last(("td", "th")):
+                self._cut(at)
+        if tag in ENDS_ITEMS:
+            at = self._last(ENDS_ITEMS[tag])
+            if at > self._last(LISTS):
+                self._cut(at)
+
+    def _add_box(self, tag: str) -> int:
+        self.parents.append(self.here()[0])
+        self.may_wrap.append(tag == "form" or tag not in FURNITURE and tag != "header")
+        self.articles.append(0)
+        return len(self.parents) - 1
+
+    def open(self, tag: str, attributes: str) -> bool:
+        """Enter an element; true if it is furniture."""
+        box, element = self.here()
+        furniture = False
+        if tag in ("article", "main"):
+            self.marked += not element
+            element = element or self.marked
+            self.articles[box] += not _marked_off(attributes)       # a reader's comment can be an article too
+        elif furniture := _is_furniture(tag, attributes, element > 0):
+            box = self._add_box(tag)
+        self.places[tag].append(len(self.stack))
+        self.stack.append((tag, box, element))
+        return furniture
+
+    def close(self, tag: str) -> None:
+        at = self._last((tag,))
+        if at and (at >= self._last(CLOSED_OFF) or tag in TABLE_PARTS or tag in CLOSED_OFF
+                   or self.stack[at][1] != self.stack[at - 1][1]):
+            self._cut(at)
+
+    def open_inline(self, tag: str) -> None:
+        """Enter furniture within a line."""
+        self.inline = [tag, 1, len(self.stack), self._add_box(tag)]
+
+    def closes_inline(self, tag: str) -> bool:
+        """Leave an inline element; true if furniture ends with it."""
+        if self.inline and tag == self.inline[0]:
+            self.inline[1] -= 1
+            return not self.inline[1]
         return False
-    return bool(HIDDEN.search(attributes) or any(
-        FURNITURE_WORDS.search("".join(m)) for m in MARKS.findall(attributes)))
+
+    def kept_boxes(self, lines: list[tuple[str, int, int]]) -> list[bool]:
+        """Which boxes hold the page's article and so are no furniture.
+
+        A box does if the page marks no article outside it but one inside, or if it
+        holds most of the page's text and none around it surges to ``STRAY_SURGE``, as
+        an article above a long list of comments would.
+        """
+        own: list[list[int]] = [[] for _ in self.parents]
+        for text, _, box in lines:
+            own[box].append(len(text))
+        sizes, articles = [sum(x) for x in own], list(self.articles)
+        for box in range(len(own) - 1, 0, -1):
+            sizes[self.parents[box]] += sizes[box]
+            articles[self.parents[box]] += articles[box] * self.may_wrap[box]
+        peak = _fullest([len(text) for text, _, _ in lines])
+        around = _fullest(own[0])
+        kept, marked = [True] + [False] * (len(own) - 1), list(self.articles)
+        for box in range(1, len(own)):
+            parent = self.parents[box]
+            if kept[parent] and self.may_wrap[box] and (
+                    articles[box] and not marked[parent] or 2 * sizes[box] > sizes[0] and around < STRAY_SURGE * peak):
+                kept[box] = True
+                marked[box] += marked[parent]
+                around = max(around, _fullest(own[box]))
+        return kept
 
 
 def text_lines(page: str) -> list[tuple[str, int]]:
@@ -61,50 +183,55 @@ def text_lines(page: str) -> list[tuple[str, int]]:
 
     Page furniture yields ``WINDOW`` empty lines, so it separates the text around it.
     """
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, int]] = []      # with the box
     parts: list[str] = []
-    articles = number = 0           # article and main elements open, and outermost ones met
-    skipped, depth = "", 0          # the furniture element we are in, and how many of its name are open
+    outline = Outline()
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if line:
-            lines.append((line, number if articles else 0))
+            box, element = outline.here()
+            lines.append((line, element, box))
+
+    def begin_furniture() -> None:
+        lines.extend([("", outline.here()[1], outline.here()[0])] * WINDOW)
 
     at = 0
     for token in TOKEN.finditer(page):
-        if not skipped:
-            parts.append(page[at:token.start()])
+        parts.append(page[at:token.start()])
         at = token.end()
         closing, tag, attributes = token.group(2, 3, 4) if token.group(3) else token.group(5, 6, 7)
         if not tag:
             continue
         tag = tag.lower()
-        if skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
         if tag == "br":
             parts.append(" ")
-        elif tag not in INLINE:
-            end_line()
-        if closing:
-            articles -= tag in ("article", "main") and articles > 0
-        elif tag in ("article", "main"):
-            # An article inside a marked-off part, such as a reader's comment, is skipped with it.
-            number += not articles
-            articles += 1
-        elif tag not in VOID and _is_furniture(tag, attributes, articles > 0):
+        elif tag in INLINE:
+            if closing:
+                if outline.closes_inline(tag):
+                    end_line()
+                    outline.inline = None
+            elif outline.inline:
+                outline.inline[1] += tag == outline.inline[0]
+            elif tag not in VOID and _marked_off(attributes):
+                end_line()
+                outline.open_inline(tag)
+                begin_furniture()
+        else:
             end_line()
-            skipped, depth = tag, 1
-            lines.extend([("", number if articles else 0)] * WINDOW)
-    if not skipped:
-        parts.append(page[at:])
+            if closing:
+                outline.close(tag)
+                continue
+            outline.end_implied(tag)
+            if tag not in VOID and outline.open(tag, attributes):
+                begin_furniture()
+    parts.append(page[at:])
     end_line()
-    return lines
+    kept = outline.kept_boxes(lines)
+    # Furniture leaves its gap; an element that holds the article leaves its text.
+    return [(text, element) for text, element, box in lines
+            if (text and kept[box]) or (not text and not kept[box] and kept[outline.parents[box]])]
 
 
 def passages(lines: list[tuple[str, int]]) -> list[tuple[list[int], int, bool]]:
