@@ -5,6 +5,10 @@ of its character sequences of length q with the original, and they all lie near
 diagonal of the comparison of document and passage.  So shared sequences are counted
 in overlapping bands of diagonals; bands that reach the number are aligned exactly.
 
+Each item is a passage, and so is every part of ``PART`` characters, half a part
+apart.  So a document that quotes only some of an item is found too: an exact quote
+of one and a half parts always holds a whole part.
+
 The benchmark is sent to the tasks in blocks of bounded size, and every document is
 compared with every block where it lies, without a shuffle.
 """
@@ -21,7 +25,8 @@ from shopquant.sources.tables import read_table
 
 Q = 12                      # characters in a sequence
 EDITS = 0.05                # edits allowed per character of a passage
-BLOCK_CHARS = 4_000_000     # characters of benchmark text in a block
+PART = 80                   # characters in a part of an item
+BLOCK_CHARS = 1_300_000     # characters of benchmark text in a block; its parts hold them twice more
 SLICE_CHARS = 1 << 20       # characters hashed at a time
 FILTER_BITS = 22
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -77,11 +82,18 @@ def align(passage: np.ndarray, text: np.ndarray, band: int, begin: int | None =
 
 
 class Passages:
-    """A block of benchmark items, indexed by their character sequences."""
+    """A block of benchmark items and their parts, indexed by their character sequences."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, fold(t)) for i, t in items]
         self.items = [(i, t) for i, t in self.items if len(t) >= Q]
+        self.whole = list(range(len(self.items)))       # the item each passage belongs to
+        self.offsets = [0] * len(self.items)
+        for k, (i, t) in enumerate(self.items[:]):
+            for at in [*range(0, len(t) - PART, PART // 2), len(t) - PART] if len(t) > PART else ():
+                self.items.append((i, t[at:at + PART]))
+                self.whole.append(k)
+                self.offsets.append(at)
         sizes = np.array([len(t) for _, t in self.items], np.int64)
         # No more edits than leave one shared sequence.
         self.edits = np.minimum((EDITS * sizes).astype(np.int64), sizes // Q - 1)
@@ -145,13 +157,50 @@ class Passages:
                 best = begin + end - (back - wide), begin + end, edits
         return best
 
+    def _quote(self, text: str, item: int, found: dict[int, list[int]]) -> tuple[int, int, int] | None:
+        """Start, end and edits of the longest stretch of the item's parts in ``text``."""
+        best: tuple[int, int, int, int] | None = None
+        run: tuple[int, int, int, int] | None = None    # start and end in the text, start in the item, edits at most
+        last = 0
+        for part in sorted(found):
+            if not (match := self._best(text, part, found[part])):
+                continue
+            start, end, edits = match
+            at = self.offsets[part]
+            if run and part == last + 1 and abs(start - run[0] - (at - run[2])) <= run[3] + edits:
+                run = run[0], end, run[2], run[3] + edits
+            else:
+                run = start, end, at, edits
+            last = part
+            if best is None or run[1] - run[0] > best[1] - best[0]:
+                best = (*run[:3], run[3])
+                until = at + PART
+        if best is None:
+            return None
+        start, end, at, most = best
+        whole = self.items[item][1]
+        room = np.zeros(most, np.uint32)
+        edits, _ = align(_characters(whole[at:until]), np.concatenate([room, _characters(text[start:end])]), 2 * most, most)
+        # The quote goes on by the whole words that agree on either side.
+        left, right = start, end
+        while left and at and text[left - 1] == whole[at - 1]:
+            left, at = left - 1, at - 1
+        while right < len(text) and until < len(whole) and text[right] == whole[until]:
+            right, until = right + 1, until + 1
+        if at and left < start and (left and text[left - 1] != " " or whole[at - 1] != " "):
+            left = text.find(" ", left, start) + 1 or start
+        if until < len(whole) and right > end and (text[right:right + 1].strip() or whole[until] != " "):
+            right = max(text.rfind(" ", end, right), end)
+        return left, right, edits
+
     def find(self, text: str, places: np.ndarray, hashes: np.ndarray) -> list[dict[str, int]]:
-        bands: dict[int, list[int]] = {}
-        for item, first in self._bands(places, hashes):
-            bands.setdefault(item, []).append(first)
+        bands: dict[int, dict[int, list[int]]] = {}
+        for passage, first in self._bands(places, hashes):
+            bands.setdefault(self.whole[passage], {}).setdefault(passage, []).append(first)
         out = []
-        for item, diagonals in bands.items():
-            if match := self._best(text, item, diagonals):
+        for item, found in bands.items():
+            match = self._best(text, item, found.pop(item)) if item in found else None
+            if match := match or self._quote(text, item, found):
                 start, end, edits = match
                 first = text.count(" ", 0, start)
                 out.append({"item_id": self.items[item][0], "first_word": first,
@@ -206,7 +255,8 @@ def add_matches(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text"
     """Add the benchmark passages found in each text as an array of ``(item_id, first_word, n_words, edits)``.
 
     Words are separated by white space and counted from 0.  Each item is reported
-    once per text, where it matches best.  Items shorter than ``Q`` characters are
+    once per text, where it matches best; if only parts of it do, with their longest
+    stretch, which may reach a few characters past the quote, counted as edits.  Items shorter than ``Q`` characters are
     too common to tell anything and match nothing.  Null and empty texts have no
     matches; all rows and other columns of ``docs`` stay.
     """
