@@ -7,9 +7,9 @@ the plan is found on those counts (a table of bounded size, however large the
 corpus), and Spark then gives every piece its place by its number among the
 pieces of its length.
 
-The plan is found by bin completion: take the largest piece left, list the sets
-of pieces that best fill the rest of its sequence, and branch over them.  A
-branch ends when it has wasted more room than a plan better than the best one
+The plan is found by bin completion: take the largest piece left, find the sets
+of pieces that fill the rest of its sequence, and branch over them, least waste first.
+A branch ends when it has wasted more room than a plan better than the best one
 known may waste.  The first plan known is a best-fit packing; the search stops
 when a plan needs no more sequences than the sum of the lengths demands.
 """
@@ -31,7 +31,7 @@ from shopquant.sources.tables import read_table
 
 #: Steps the search may take.  They bound the time spent on a better plan than best fit, never what is packed.
 SEARCH_STEPS = 2_000_000
-#: Fillings of a sequence that are branched over, least waste first.
+#: Fillings of a sequence that the first search branches over.
 FILLINGS = 16
 
 Plan = list[tuple[tuple[int, ...], int]]         # lengths in one sequence, and how many sequences like it
@@ -68,27 +68,26 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [(kind, n) for kinds in groups.values() for kind, n in kinds.items()]
 
 
+def dominated(chosen: tuple[int, ...], free: int, lengths: list[int], counts: dict[int, int], steps: list[int]) -> bool:
+    """Whether two of the pieces could give way to one available piece at least as long as both that still fits."""
+    used = Counter(chosen)
+    steps[0] -= len(used) ** 2
+    for x in used:
+        for y in used:
+            if y > x or y == x and used[x] < 2:
+                continue
+            at = bisect_left(lengths, x + y)
+            if at < len(lengths) and lengths[at] <= x + y + free and counts[lengths[at]] > used[lengths[at]]:
+                return True
+    return False
+
+
 def fillings(room: int, lengths: list[int], counts: dict[int, int], waste: int,
              steps: list[int]) -> Iterator[tuple[int, ...]]:
     """Undominated sets of pieces that leave at most ``waste`` of ``room`` free, large pieces first.
 
-    ``lengths`` ascends.  A set is dominated if two of its pieces could give way
-    to one available piece that is at least as long as both and still fits.
-    ``steps`` holds the steps left and is counted down.
+    ``lengths`` ascends.  ``steps`` holds the steps left and is counted down.
     """
-
-    def dominated(chosen: tuple[int, ...], free: int) -> bool:
-        used = Counter(chosen)
-        steps[0] -= len(used) ** 2
-        for x in used:
-            for y in used:
-                if y > x or y == x and used[x] < 2:
-                    continue
-                at = bisect_left(lengths, x + y)
-                if at < len(lengths) and lengths[at] <= x + y + free and counts[lengths[at]] > used[lengths[at]]:
-                    return True
-        return False
-
     stack = [((), room, len(lengths))]
     while stack and steps[0] > 0:
         chosen, free, below = stack.pop()
@@ -99,7 +98,7 @@ def fillings(room: int, lengths: list[int], counts: dict[int, int], waste: int,
             stack.append((chosen, free, top - 1))
             continue
         if not fits:
-            if free <= waste and not dominated(chosen, free):
+            if free <= waste and not dominated(chosen, free, lengths, counts, steps):
                 yield chosen
             continue
         i = fits[0]
@@ -108,28 +107,92 @@ def fillings(room: int, lengths: list[int], counts: dict[int, int], waste: int,
         stack.append((chosen + (lengths[i],), free - lengths[i], i + 1))
 
 
+def attainable(lengths: list[int], capacity: int) -> dict[int, int]:
+    """For each length, the sums up to ``capacity`` that it and shorter ones can make, as bits."""
+    sums, every = 1, (1 << capacity + 1) - 1
+    out = {}
+    for x in sorted(lengths):
+        step = x
+        while step <= capacity:                 # 1, 3, 7, ... copies more
+            sums |= sums << step & every
+            step *= 2
+        out[x] = sums
+    return out
+
+
+def fillings_by_waste(room: int, lengths: list[int], counts: dict[int, int], waste: int,
+                      sums: dict[int, int], steps: list[int]) -> Iterator[tuple[int, ...]]:
+    """Undominated sets of pieces that leave at most ``waste`` of ``room`` free, least waste first.
+
+    ``sums`` are those :func:`attainable` with the lengths.
+    """
+    for free in range(min(waste, room) + 1):
+        stack = [((), room - free, len(lengths))]
+        while stack and steps[0] > 0:
+            chosen, left, below = stack.pop()
+            steps[0] -= 1
+            if not left:
+                if not dominated(chosen, free, lengths, counts, steps):
+                    yield chosen
+                continue
+            i = bisect_left(lengths, left + 1, 0, below) - 1
+            if i < 0 or not sums[lengths[i]] >> left & 1:
+                continue
+            stack.append((chosen, left, i))     # later: without this length
+            if counts[lengths[i]] > chosen.count(lengths[i]):
+                stack.append((chosen + (lengths[i],), left - lengths[i], i + 1))
+
+
 def complete_bins(counts: dict[int, int], capacity: int, search_steps: int = SEARCH_STEPS) -> Plan:
     """The plan with the fewest sequences the search finds; the fewest possible if it ends by itself."""
     best = best_fit(counts, capacity)
+    needed = -(-sum(length * n for length, n in counts.items()) // capacity)
+    # The first search tries few fillings and so changes early choices soon; the second leaves none out.
+    for every in (False, True):
+        if sum(n for _, n in best) == needed:
+            break
+        best, whole = _search(counts, capacity, best, every, search_steps)
+        if whole:
+            break
+    return best
+
+
+def _search(counts: dict[int, int], capacity: int, best: Plan, every: bool, most_steps: int) -> tuple[Plan, bool]:
+    """A plan with fewer sequences than ``best``, or ``best``, and whether no better one exists.
+
+    Unless ``every`` filling of a sequence is tried, those with the largest pieces are.
+    """
     total = sum(length * n for length, n in counts.items())
     needed = -(-total // capacity)
     size = sum(n for _, n in best)
-    if size == needed:
-        return best
     left = dict(counts)
     lengths = sorted(x for x, n in left.items() if n)
     plan: Plan = []
     wasted = used = 0
-    steps = [search_steps]
+    steps = [most_steps]
+    sums = attainable(lengths, capacity)
+    whole = True
 
     def branches() -> Iterator[tuple[tuple[int, ...], int]]:
         """Ways to fill the sequence of the largest piece left, as many times at once as pieces allow, then once."""
+        nonlocal whole
         largest = lengths[-1]
-        left[largest] -= 1
         allowed = (size - 1) * capacity - total - wasted
-        found = list(islice(fillings(capacity - largest, lengths, left, allowed, steps), FILLINGS))
-        left[largest] += 1
-        for rest in sorted(found, key=lambda f: -sum(f)):
+        if every:
+            found = fillings_by_waste(capacity - largest, lengths, left, allowed, sums, steps)
+        else:
+            left[largest] -= 1
+            first = list(islice(fillings(capacity - largest, lengths, left, allowed, steps), FILLINGS))
+            left[largest] += 1
+            whole &= len(first) < FILLINGS
+            found = iter(sorted(first, key=lambda f: -sum(f)))
+        while True:
+            left[largest] -= 1
+            rest = next(found, None)
+            left[largest] += 1
+            allowed = (size - 1) * capacity - total - wasted
+            if rest is None or capacity - largest - sum(rest) > allowed:
+                return
             kind = (largest, *rest)
             free = capacity - sum(kind)
             most = min(left[x] // n for x, n in Counter(kind).items())
@@ -170,9 +233,9 @@ def complete_bins(counts: dict[int, int], capacity: int, search_steps: int = SEA
             continue
         best, size = list(plan), used
         if size == needed:
-            break
+            return best, True
         trail.append(iter(()))
-    return best
+    return best, whole and steps[0] > 0
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", text_col: str = "text",

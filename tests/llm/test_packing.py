@@ -39,6 +39,14 @@ def test_plans_need_the_fewest_sequences():
         assert sum(n for _, n in plan) == fewest(tuple(sizes), 20)
 
 
+def test_later_fillings_are_tried():
+    rng = random.Random(0)
+    counts = {rng.randint(100, 1000): rng.randint(1, 10) for _ in range(60)}
+    plan = complete_bins(counts, 2048)
+    assert pieces_in(plan) == sorted(x for x, n in counts.items() for _ in range(n))
+    assert sum(n for _, n in plan) == -(-sum(x * n for x, n in counts.items()) // 2048)
+
+
 def test_search_ends_on_many_lengths():
     rng = random.Random(5)
     counts = {x: rng.randint(1, 60) for x in range(3, 1400)}
