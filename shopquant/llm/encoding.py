@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +38,33 @@ def read_bytes(path: str) -> bytes:
         return f.read()
 
 
+class Memory:
+    """What ``work`` found for the pieces met lately.
+
+    At ``limit`` pieces the store is set aside, and at the next time it goes; pieces
+    asked for in between are taken over, so those in use stay.
+    """
+
+    def __init__(self, work: Callable[[list[str]], Iterable], limit: int):
+        self._work, self._limit = work, limit
+        self._known: dict = {}
+        self._aside: dict = {}
+
+    def of(self, pieces: list[str]) -> dict:
+        """A mapping that holds every one of ``pieces``."""
+        known = self._known
+        new = {p for p in pieces if p not in known}
+        if new:
+            if len(known) + len(new) > self._limit:
+                self._aside, self._known = known, {}
+                known, new = self._known, set(pieces)
+            aside = self._aside
+            known.update([(p, aside[p]) for p in new if p in aside])
+            new = [p for p in new if p not in aside]
+            known.update(zip(new, self._work(new)))
+        return known
+
+
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file given as its JSON text."""
 

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shopquant.llm.blocks import arrow_schema, ddl, from_planes, one_by_one, to_planes
 from shopquant.llm.elias_fano import MonotoneSequence
 from shopquant.session import materialized
 from shopquant.sources.tables import read_table
@@ -52,16 +53,6 @@ def word_slices(text: str) -> Iterator[list[bytes]]:
     yield [END]
 
 
-def _to_planes(numbers: np.ndarray) -> bytes:
-    """Numbers as all their lowest bytes, then all their second bytes and so on, which compresses well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
-
-
-def _from_planes(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
-
-
 class TokenBlock:
     """Texts, or pieces of long ones, as numbers of words in a vocabulary of hashes.
 
@@ -218,7 +209,7 @@ class BlockWriter:
         docs, names, lengths, context, learn = zip(*self._pieces)
         row = {"block": self._block, "docs": docs, "ids": names, "lengths": lengths, "context": context, "learn": learn,
                "n_tokens": self._size, "n_learn": sum((n - c) * own for n, c, own in zip(lengths, context, learn)),
-               "words": _to_planes(np.concatenate(self._tokens)),
+               "words": to_planes(np.concatenate(self._tokens)),
                "hashes": np.array([xxhash.xxh3_64_intdigest(w) for w in self._vocabulary], "<u8").tobytes()}
         self._block += 1
         self._clear()
@@ -229,27 +220,14 @@ class BlockWriter:
             yield self.finish()
 
 
-def _ddl(columns: dict[str, str]) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
-
-
 def _read_block(row: dict) -> TokenBlock:
     lengths, context, learn = (np.array(row[c]) for c in ("lengths", "context", "learn"))
-    return TokenBlock(_from_planes(row["words"], "<u4"), np.frombuffer(row["hashes"], "<u8"), lengths, context, learn)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """One row at a time, since a row may hold a whole block."""
-    for batch in batches:
-        for at in range(batch.num_rows):
-            yield batch.slice(at, 1).to_pylist()[0]
+    return TokenBlock(from_planes(row["words"], "<u4"), np.frombuffer(row["hashes"], "<u8"), lengths, context, learn)
 
 
 def token_blocks(docs: DataFrame, order: int, block_tokens: int) -> DataFrame:
     """The texts of ``docs`` (``doc``, ``id``, ``learn``, ``text``) in blocks."""
-    schema = pa.schema([(c, {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
-                             "array<string>": pa.list_(pa.string()), "array<boolean>": pa.list_(pa.bool_())}[kind])
-                        for c, kind in _BLOCK.items()])
+    schema = arrow_schema(_BLOCK)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -261,7 +239,7 @@ def token_blocks(docs: DataFrame, order: int, block_tokens: int) -> DataFrame:
         for row in writer.rest():
             yield pa.RecordBatch.from_pylist([row], schema)
 
-    return docs.mapInArrow(cut, _ddl(_BLOCK))
+    return docs.mapInArrow(cut, ddl(_BLOCK))
 
 
 def _in_shards(keys: np.ndarray, bits: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -277,7 +255,7 @@ def corpus_counts(blocks: DataFrame, order: int, bits: int, shards: int) -> Data
     ``types`` is the number of different learnt words that the shard counted, given in one row of each shard.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in one_by_one(batches):
             trie = NgramTrie(_read_block(row), order)
             keys, counts = trie.keys(bits), np.concatenate(trie.counts)
             by_key, cuts = _in_shards(keys, bits, shards)
@@ -288,7 +266,7 @@ def corpus_counts(blocks: DataFrame, order: int, bits: int, shards: int) -> Data
                     "shard": pa.array([shard], pa.int64()), "block": pa.array([row["block"]], pa.int64()),
                     "low": pa.array([low], pa.int64()),
                     "keys": pa.array([MonotoneSequence.of(keys[own] - low).to_bytes()], pa.binary()),
-                    "counts": pa.array([_to_planes(counts[own].astype("<u4"))], pa.binary())})
+                    "counts": pa.array([to_planes(counts[own].astype("<u4"))], pa.binary())})
 
     def answer(group: pa.Table) -> pa.Table:
         keys = [MonotoneSequence.from_bytes(k.as_py()).all() + low.as_py() for k, low in zip(group["keys"], group["low"])]
@@ -296,14 +274,14 @@ def corpus_counts(blocks: DataFrame, order: int, bits: int, shards: int) -> Data
         every = np.concatenate(keys)
         by_key = np.argsort(every)
         new = np.flatnonzero(np.diff(every[by_key], prepend=-1))
-        counts = np.concatenate([_from_planes(c.as_py(), "<u4") for c in group["counts"]]).astype("<i8")
+        counts = np.concatenate([from_planes(c.as_py(), "<u4") for c in group["counts"]]).astype("<i8")
         sums = np.add.reduceat(counts[by_key], new)
         totals = np.empty(len(every), "<i8")
         totals[by_key] = np.repeat(sums, np.diff(new, append=len(every)))
         types = int(((every[by_key[new]] & 1 == 1) & (sums > 0)).sum())
         return pa.table({"block": group["block"], "shard": group["shard"],
                          "types": pa.array([types] + [0] * (len(sizes) - 1), pa.int64()),
-                         "counts": pa.array([_to_planes(t) for t in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())})
+                         "counts": pa.array([to_planes(t) for t in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())})
 
     asked = blocks.select(*_BLOCK).mapInArrow(ask, "shard long, block long, low long, keys binary, counts binary")
     return asked.groupBy("shard").applyInArrow(answer, "block long, shard long, types long, counts binary")
@@ -335,12 +313,12 @@ def score_texts(docs: DataFrame, learn: Column, *, id_col: str = "doc_id", text_
     answers = counted.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "counts"))).alias("answers"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in one_by_one(batches):
             block = _read_block(row)
             trie = NgramTrie(block, order)
             keys = trie.keys(bits)
             counts = np.empty(len(keys), np.int64)
-            counts[_in_shards(keys, bits, shards)[0]] = np.concatenate([_from_planes(a["counts"], "<i8") for a in row["answers"]])
+            counts[_in_shards(keys, bits, shards)[0]] = np.concatenate([from_planes(a["counts"], "<i8") for a in row["answers"]])
             single = counts[block.words]
             columns = {"n_tokens": block.own, "n_known": block.own & (single > 0),
                        "base_score": np.log10((single + 1) / (learnt + types + 1)) * block.own,
