@@ -22,13 +22,15 @@ def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
 
 
 def to_planes(numbers: np.ndarray) -> bytes:
-    """Numbers as all their lowest bytes, then all their second bytes and so on, which compresses well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
+    """Numbers as all their lowest bytes, then all their second bytes and so on, compressed."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T)
+    return numbers.nbytes.to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def from_planes(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T).reshape(-1).view(kind)
+    size, length = np.dtype(kind).itemsize, int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(memoryview(data)[8:], length, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, length // size).T).reshape(-1).view(kind)
 
 
 def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -7,25 +7,13 @@ are read and searched where they lie, many at a time.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-_HALVES = (32, 16, 8, 4, 2, 1)
 LARGEST = (1 << 56) - 1     # the largest number a sequence can hold
 
 
-def _nth_set_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Place of each word's set bit number ``n``, counted from 0."""
-    at = np.zeros(len(words), np.int64)
-    for half in _HALVES:
-        below = np.bitwise_count(words & np.uint64((1 << half) - 1)).astype(np.int64)
-        higher = n >= below
-        n = n - below * higher
-        shift = half * higher
-        words = words >> shift.astype(np.uint64)
-        at += shift
-    return at
-
-
 class MonotoneSequence:
     """Numbers from 0 to ``LARGEST`` in rising order, equal ones allowed."""
 
@@ -34,9 +22,6 @@ class MonotoneSequence:
         self._low_bytes, self._high_words = lows, np.frombuffer(highs, "<u8")
         # A number's low bits lie within the eight bytes from the byte where they start.
         self._lows = np.ndarray(max(0, len(lows) - 7), "<u8", lows, strides=(1,))
-        ones = np.bitwise_count(self._high_words).astype(np.int64)
-        self._ones = np.cumsum(ones) - ones
-        self._zeros = 64 * np.arange(len(ones)) - self._ones
 
     @classmethod
     def of(cls, values: np.ndarray) -> MonotoneSequence:
@@ -69,17 +54,16 @@ class MonotoneSequence:
         bits = np.unpackbits(self._high_words.view(np.uint8), bitorder="little")
         return ((np.flatnonzero(bits) - at) << self.width) | self._low(at)
 
-    def _before_bucket(self, high: np.ndarray) -> np.ndarray:
-        """How many numbers have a high part below ``high``."""
-        zero = np.maximum(high - 1, 0)
-        word = np.searchsorted(self._zeros, zero, "right") - 1
-        place = 64 * word + _nth_set_bit(~self._high_words[word], zero - self._zeros[word])
-        return np.where(high > 0, place - zero, 0)
+    @cached_property
+    def _buckets(self) -> np.ndarray:
+        """How many numbers come before those of each high part; worked out once for searching."""
+        clear = np.flatnonzero(np.unpackbits(self._high_words.view(np.uint8), bitorder="little") == 0)
+        return np.concatenate([[0], clear - np.arange(len(clear))])
 
     def successor(self, values: np.ndarray) -> np.ndarray:
         """Place of the first number that is not below each of ``values``, none of which exceeds the last number."""
         high, low = values >> self.width, values & ((1 << self.width) - 1)
-        first, last = self._before_bucket(high), self._before_bucket(high + 1)
+        first, last = self._buckets[high], self._buckets[high + 1]
         # Halve the bucket of numbers with the same high part until the place is found.
         open_ = np.flatnonzero(first < last)
         while len(open_):

@@ -32,10 +32,10 @@ from shopquant.session import materialized
 from shopquant.sources.tables import read_table
 
 ORDER = 3
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 SHARD_TOKENS = 1 << 21      # tokens whose n-grams one shard counts
 #: How many occurrences the shorter context's probability counts for, at each level from the second.
-WEIGHTS = (1000.0, 5.0)
+WEIGHTS = (3000.0, 2.0)
 SLICE = 1 << 22             # bytes split into words at a time
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 END = b" "                  # stands for the end of a text; no word holds a space
@@ -91,12 +91,14 @@ class NgramTrie:
         self.hashes = [block.hashes]
         self.context, self.shorter = [np.zeros(words, np.int64)], [np.zeros(words, np.int64)]
         last_word = np.arange(words)
-        self._block, self._nodes, self._places = block, block.words, block.words
+        self._block = block
+        # Each token's n-gram of every length but the last, and its number among its shorter context's successors.
+        self._nodes, self._places = [block.words], block.words
         for length in range(2, order + 1):
             if length > 2:
-                self._descend(length - 1)
+                self._descend()
             at = np.flatnonzero(block.depth >= length - 1)
-            contexts, places = self._nodes[at - 1], self._places[at]
+            contexts, places = self._nodes[-1][at - 1], self._places[at]
             width = int(places.max(initial=0)) + 1
             keys = ((contexts * width + places) << 1) | block.learn[at]
             keys.sort()
@@ -117,15 +119,16 @@ class NgramTrie:
             self.hashes.append((self.hashes[-1][context] ^ np.uint64(length)) * MULTIPLIER + block.hashes[last_word])
             self.levels.append(Level(MonotoneSequence.of(first), MonotoneSequence.of(base[context] + place)))
 
-    def _descend(self, length: int) -> None:
-        """Find each token's n-gram of ``length`` words from those one word shorter."""
+    def _descend(self) -> None:
+        """Find each token's n-gram of the next length from those one word shorter."""
+        length = len(self._nodes) + 1
         level, at = self.levels[length - 2], np.flatnonzero(self._block.depth >= length - 1)
-        nodes = np.zeros(len(self._nodes), np.int64)
-        nodes[at] = level.find(self._nodes[at - 1], self._places[at])
-        # A successor is numbered among the words that follow the context without its first word.
-        places = nodes.copy()
-        places[at] -= level.first[self._nodes[at - 1]]
-        self._nodes, self._places = nodes, places
+        contexts = self._nodes[-1][at - 1]
+        nodes, places = np.zeros(len(self._places), np.int64), np.zeros(len(self._places), np.int64)
+        nodes[at] = level.find(contexts, self._places[at])
+        places[at] = nodes[at] - level.first[contexts]
+        self._nodes.append(nodes)
+        self._places = places
 
     def keys(self, bits: int) -> np.ndarray:
         """A hash of every n-gram, level by level; the lowest bit marks single words."""
@@ -143,12 +146,12 @@ class NgramTrie:
         for k, weight in enumerate(weights[:len(self.levels)], 1):
             chance = (level_counts[k] + weight * chance[self.shorter[k]]) / (level_counts[k - 1][self.context[k]] + weight)
             codes.append(Codes(chance))
-        self._nodes = self._places = block.words
+        while len(self._nodes) <= len(self.levels):
+            self._descend()
         out = codes[0].log10(block.words)
-        for length in range(2, len(self.levels) + 2):
-            self._descend(length)
+        for length, (nodes, own) in enumerate(zip(self._nodes[1:], codes[1:]), 2):
             at = np.flatnonzero(block.depth >= length - 1)
-            out[at] = codes[length - 1].log10(self._nodes[at])
+            out[at] = own.log10(nodes[at])
         return out
 
 
