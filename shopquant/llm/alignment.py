@@ -13,28 +13,27 @@ text where two of them meet has to be encoded, so they are merged as a tree.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopquant.llm.blocks import arrow_schema, ddl, from_planes, one_by_one, to_planes
-from shopquant.llm.encoding import Memory, read_bytes, tokenizer_file
+from shopquant.llm.encoding import UNIT, Memory, parted, read_bytes, tokenizer_file
 from shopquant.session import materialized
 from shopquant.sources.tables import read_table
 
 RANGE_BYTES = 1 << 20
+TOGETHER_BYTES = 1 << 21   # texts aligned at a time
 MERGED = 16                 # neighbouring fragments merged by one task
 REMEMBERED = 400_000        # units whose groups a worker keeps; up to twice as many for a while
 BLOCK_LINKS = 1 << 21
-MARKS = re.escape(".,!?;:\"'()") + "\n"
-# A unit ends before a space that follows no white space, or before a mark that follows a letter.  The byte of a
-# character cut at a range's start may be white space.  The piece "².", a number and a mark, is the one that joins such.
-UNIT = re.compile(rf"(?s:.)(?:[^ {MARKS}]+|(?<=[\s\udc80-\udcff]) |(?<![^\W\d_²])[{MARKS}])*")
+WRONG = b"?"                # stands for the groups of a unit that its tokens don't spell
 
 
 class Fragment(NamedTuple):
@@ -78,46 +77,50 @@ class Aligner:
         # Units are encoded alone only where no piece goes on over their ends.
         self._by_unit = not any(len(UNIT.findall(p)) > 1 for i, p in zip(ids, pieces) if not self._second.is_byte(i)
                                 and not self._second.is_control(i) and not self._second.is_unknown(i))
+        self._first_sizes, self._second_sizes = (np.array([*map(len, t)]) for t in (self.first_bytes, self.second_bytes))
+        # Every id with what may follow it: more of its side, the other side, another group, another unit.
+        self._written = [f"{i}{sign}".encode() for i in range(max(len(self.first_bytes), len(ids))) for sign in ",|;\n"]
         self._memory = Memory(self._align, REMEMBERED)
 
-    def _align(self, units: list[str]) -> Iterator[bytes | None]:
-        """Each unit's groups, or None if its tokens don't spell it."""
-        firsts = self._first.encode_batch_fast(units, add_special_tokens=False)
+    def _align(self, units: list[str]) -> list[bytes]:
+        """Each unit's groups, or ``WRONG`` if its tokens don't spell it."""
+        own = [u.encode("utf-8", "surrogateescape") for u in units]
+        firsts = [e.ids for e in self._first.encode_batch_fast(units, add_special_tokens=False)]
         # A letter before a unit keeps the model from adding a space to it; that letter is one piece.
-        seconds = self._second.encode(["a" + u for u in units], num_threads=1)
-        for unit, first, second in zip(units, firsts, seconds):
-            own, a, b = unit.encode("utf-8", "surrogateescape"), first.ids, second[1:]
-            spelt_a, spelt_b = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            if b"".join(spelt_a) != own or b"".join(spelt_b) != own:
-                yield None
-                continue
-            groups, at_a, at_b, end_a, end_b, from_a, from_b = [], 0, 0, 0, 0, 0, 0
-            while at_a < len(a) or at_b < len(b):
-                if end_a <= end_b:
-                    end_a, at_a = end_a + len(spelt_a[at_a]), at_a + 1
-                else:
-                    end_b, at_b = end_b + len(spelt_b[at_b]), at_b + 1
-                if end_a == end_b:
-                    groups.append(f"{','.join(map(str, a[from_a:at_a]))}|{','.join(map(str, b[from_b:at_b]))}")
-                    from_a, from_b = at_a, at_b
-            yield ";".join(groups).encode()
-
-    def _groups(self, units: list[str]) -> bytes | None:
-        known = self._memory.of(units)
-        found = [known[u] for u in units]
-        return None if None in found else b";".join(found)
-
-    def close(self, text: bytes) -> bytes | None:
-        """Groups of a stretch of text between two cuts."""
-        decoded = text.decode("utf-8", "surrogateescape")
-        return self._groups(UNIT.findall(decoded) if self._by_unit else [decoded])
+        seconds = [ids[1:] for ids in self._second.encode(["a" + u for u in units], num_threads=1)]
+        spelt = [b"".join([self.first_bytes[i] for i in a]) == text == b"".join([self.second_bytes[i] for i in b])
+                 for a, b, text in zip(firsts, seconds, own)]
+        found = iter(self._write_groups(list(compress(firsts, spelt)), list(compress(seconds, spelt))))
+        return [next(found) if right else WRONG for right in spelt]
+
+    def _write_groups(self, firsts: list[list[int]], seconds: list[list[int]]) -> list[bytes]:
+        """The groups of units given by their tokens on both sides."""
+        if not firsts:
+            return []
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (firsts, seconds))
+        ends_a, ends_b = np.cumsum(self._first_sizes[a]), np.cumsum(self._second_sizes[b])
+        closes_a = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a
+        closes_b = ends_a[np.searchsorted(ends_a, ends_b)] == ends_b
+        after_a, after_b = np.where(closes_a, 1, 0), np.where(closes_b, 2, 0)
+        after_b[np.cumsum([*map(len, seconds)]) - 1] = 3
+        # The tokens of one side of a group, then those of the other.
+        order = np.argsort(np.concatenate([2 * (np.cumsum(closes_a) - closes_a), 2 * (np.cumsum(closes_b) - closes_b) + 1]), kind="stable")
+        written = np.concatenate([4 * a + after_a, 4 * b + after_b])[order]
+        return b"".join([self._written[i] for i in written.tolist()]).split(b"\n")[:-1]
+
+    def close_all(self, texts: list[bytes]) -> list[bytes | None]:
+        """Groups of stretches of text between two cuts; None where some tokens don't spell their text."""
+        decoded = [t.decode("utf-8", "surrogateescape") for t in texts]
+        units = [UNIT.findall(t) if self._by_unit else [t] for t in decoded]
+        found = self._memory.of(list(chain.from_iterable(units)))
+        return [None if WRONG in groups else b";".join(groups) for groups in parted(found, units)]
 
     def fragment(self, text: bytes) -> Fragment:
         """The fragment of a byte range, which may begin and end inside a character."""
         units = UNIT.findall(text.decode("utf-8", "surrogateescape")) if self._by_unit else []
         if len(units) < 3:
             return Fragment(text)
-        groups = self._groups(units[1:-1])
+        groups = self.close_all(["".join(units[1:-1]).encode("utf-8", "surrogateescape")])[0]
         before, after = (u.encode("utf-8", "surrogateescape") for u in (units[0], units[-1]))
         return Fragment(before, groups or b"", after, groups is not None)
 
@@ -127,7 +130,7 @@ class Aligner:
             return Fragment(left.before + right.before, right.groups, right.after, whole)
         if right.groups is None:
             return Fragment(left.before, left.groups, left.after + right.before, whole)
-        middle = self.close(left.after + right.before) if whole else None
+        middle = self.close_all([left.after + right.before])[0] if whole else None
         if middle is None:
             return Fragment(left.before, b"", right.after, False)
         return Fragment(left.before, b";".join(g for g in (left.groups, middle, right.groups) if g), right.after)
@@ -136,7 +139,7 @@ class Aligner:
         """All groups of a text from the fragment that covers it."""
         if not fragment.whole:
             return None
-        ends = [self.close(text) if text else b"" for text in (fragment.before, fragment.after)]
+        ends = self.close_all([fragment.before, fragment.after])
         return None if None in ends else b";".join(g for g in (ends[0], fragment.groups, ends[1]) if g)
 
 
@@ -165,9 +168,14 @@ def align_texts(docs: DataFrame, first_file: str, second_file: str, *, text_col:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(definition, model)
         for batch in batches:
-            texts = batch.column(text_col).to_pylist()
-            found = [tool.close(b" " + t.encode()) if t else None for t in texts]
-            yield batch.select(others).append_column("groups", pa.array(found, pa.binary()))
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False))
+            # New units of several texts are encoded together.
+            cuts = np.flatnonzero(np.diff(sizes // TOGETHER_BYTES, prepend=0))
+            for at, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(at, end - at)
+                texts = part.column(text_col).to_pylist()
+                found = iter(tool.close_all([b" " + t.encode() for t in texts if t]))
+                yield part.select(others).append_column("groups", pa.array([next(found) if t else None for t in texts], pa.binary()))
 
     short = rows.where(F.coalesce(~long, F.lit(True))).mapInArrow(
         align, ", ".join(f"`{c}` {kinds[c]}" for c in others) + ", groups binary")

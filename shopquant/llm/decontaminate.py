@@ -29,6 +29,7 @@ PART = 80                   # characters in a part of an item
 BLOCK_CHARS = 1_300_000     # characters of benchmark text in a block; its parts hold them twice more
 SLICE_CHARS = 1 << 20       # characters hashed at a time
 FILTER_BITS = 22
+OUTSIDE = 0xFFFFFFFE        # equals no character
 MULTIPLIER = 0x9E3779B97F4A7C15
 MATCH = "array<struct<item_id: long, first_word: int, n_words: int, edits: int>>"
 
@@ -109,7 +110,7 @@ class Passages:
 
     def _shared_places(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``text`` whose sequence some item has, with the sequence's hash."""
-        places, hashes = [], []
+        places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for at in range(0, len(text), SLICE_CHARS):
             own = _hashes(_characters(text[at:at + SLICE_CHARS + Q - 1]))
             maybe = np.flatnonzero(self.filter[own >> np.uint64(64 - FILTER_BITS)])
@@ -147,14 +148,18 @@ class Passages:
         best, wide = None, int(self.edits[item])
         own = _characters(passage)
         for first in diagonals:
-            begin = max(0, first - wide)
-            part = _characters(text[begin:first + len(passage) + 4 * wide + 1])
-            edits, end = align(own, part, first - begin + 3 * wide)
+            begin = first - wide
+            if begin < -len(passage):
+                continue                            # the band lies wholly before the text
+            # Room before the text's start stands for characters of the passage that are missing there.
+            room = np.full(max(0, -begin), OUTSIDE, np.uint32)
+            part = np.concatenate([room, _characters(text[max(0, begin):max(0, first + len(passage) + 4 * wide + 1)])])
+            edits, end = align(own, part, 4 * wide)
             if edits <= wide and (best is None or edits < best[2]):
                 # The same alignment from the end finds where the part begins.
                 tail = part[max(0, end - len(passage) - wide):end][::-1]
                 _, back = align(own[::-1], np.concatenate([np.zeros(wide, np.uint32), tail]), 2 * wide, wide)
-                best = begin + end - (back - wide), begin + end, edits
+                best = max(0, begin + end - (back - wide)), begin + end, edits
         return best
 
     def _quote(self, text: str, item: int, found: dict[int, list[int]]) -> tuple[int, int, int] | None:

@@ -1,9 +1,8 @@
 """Token ids of whole texts, encoded in the Spark tasks.
 
-Words repeat, so a text is cut into words (each with the space before it) and
-runs of white space, and each different piece is encoded once and remembered.
-The cuts lie where the tokenizer itself always cuts, so the ids are those of the
-whole text.  Texts holding a special token's string are encoded in one go.
+Words repeat, so a text is cut into units and each different unit is encoded once and
+remembered.  The cuts lie where the tokenizer itself always cuts, so the ids are
+those of the whole text.  Texts holding a special token's string are encoded in one go.
 """
 
 from __future__ import annotations
@@ -11,18 +10,26 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress, islice, pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
-#: Pieces a worker remembers before it starts anew; about 150 MB.
-REMEMBERED = 900_000
+#: Units a worker remembers before it sets them aside; up to twice as many for a while, about 150 MB.
+REMEMBERED = 500_000
+TOGETHER_CHARS = 1 << 21    # texts whose new units are encoded together
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-SIGNS = ".,!?;:"
+MARKS = re.escape("!\"#$%&'()*+,./:;<=>?@[]^`{|}~") + "\n"
+#: Letters that neither case folding nor normalisation turns into several characters.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0400-\u0481"
+# A unit ends before a space that follows no white space, or before a mark that follows a letter.
+# The byte of a character cut at the start of a piece of text may be white space.
+UNIT = re.compile(rf"(?s:.)(?:[^ {MARKS}]+|(?<=[\s\udc80-\udcff]) |(?<![{LETTERS}])[{MARKS}])*")
+#: The same without white space, for tokenizers that drop it.
+WORD = re.compile(rf"[^{SPACE}](?:[^{SPACE}{MARKS}]+|(?<![{LETTERS}])[{MARKS[:-1]}])*")
 #: The type of the first pre-tokenizer of files whose tokens never span a word and the white space after it.
 WORD_SPLITTERS = ("ByteLevel", "Split")
 
@@ -50,19 +57,27 @@ class Memory:
         self._known: dict = {}
         self._aside: dict = {}
 
-    def of(self, pieces: list[str]) -> dict:
-        """A mapping that holds every one of ``pieces``."""
-        known = self._known
-        new = {p for p in pieces if p not in known}
-        if new:
-            if len(known) + len(new) > self._limit:
-                self._aside, self._known = known, {}
-                known, new = self._known, set(pieces)
-            aside = self._aside
+    def of(self, pieces: list[str]) -> list:
+        """What was found for each of ``pieces``, which is never None."""
+        found = list(map(self._known.get, pieces))
+        missing = [at for at, own in enumerate(found) if own is None]
+        if missing:
+            if len(self._known) > self._limit:
+                self._aside, self._known = self._known, {}
+            known, aside = self._known, self._aside
+            new = {pieces[at] for at in missing}
             known.update([(p, aside[p]) for p in new if p in aside])
-            new = [p for p in new if p not in aside]
+            new = [p for p in new if p not in known]
             known.update(zip(new, self._work(new)))
-        return known
+            for at in missing:
+                found[at] = known[pieces[at]]
+        return found
+
+
+def parted(values: list, parts: list[list]) -> Iterator[list]:
+    """``values`` in as many lists as ``parts`` and of their lengths."""
+    rest = iter(values)
+    return (list(islice(rest, len(part))) for part in parts)
 
 
 class TextEncoder:
@@ -76,66 +91,53 @@ class TextEncoder:
         self._special = [t["content"] for t in parsed["added_tokens"]]
         first = parsed["pre_tokenizer"] or {}
         first = first.get("pretokenizers", [first])[0]
-        self._by_word = first.get("type") in WORD_SPLITTERS and not first.get("add_prefix_space")
+        self._by_unit = first.get("type") in WORD_SPLITTERS and not first.get("add_prefix_space")
         # Where the file folds capitals and drops white space, words that differ only there are one.
         self._folds = any(n["type"] == "Lowercase" for n in (parsed["normalizer"] or {}).get("normalizers", []))
-        # Whether an id ends a word, for files that mark word ends.
+        # Tokens that end a word, or begin one with a space: they tell the words of one text apart.
         suffix = parsed["model"].get("end_of_word_suffix")
-        self._ends = suffix and np.zeros(self._tokenizer.get_vocab_size(), bool)
-        for token, i in self._tokenizer.get_vocab().items() if suffix else ():
-            self._ends[i] = token.endswith(suffix)
-        self._known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._bounds = np.array([(t or "").endswith(suffix) if suffix else (t or "").startswith("\u0120") for t in tokens])
+        self._after = 1 if suffix else 0
+        self._plain = re.compile(f"[{LETTERS}]+" if self._folds else f" [{LETTERS}]+")
+        self._memory = Memory(self._learn, REMEMBERED)
+
+    def _learn(self, units: list[str]) -> Iterator[bytes]:
+        """Ids of new units, those of plain letters encoded as one text."""
+        if not self._by_unit:
+            return iter(self._encode(units))
+        plain = [self._plain.fullmatch(u) is not None for u in units]
+        ids = np.frombuffer(self._encode([(" " if self._folds else "").join(compress(units, plain))])[0], "<u4")
+        cuts = (4 * (np.flatnonzero(self._bounds[ids]) + self._after)).tolist()
+        cuts = [0, *cuts] if self._after else [*cuts, 4 * len(ids)]
+        data = ids.tobytes()
+        words = (data[a:b] for a, b in pairwise(cuts))
+        others = iter(self._encode([u for u, is_plain in zip(units, plain) if not is_plain]))
+        return (next(words if is_plain else others) for is_plain in plain)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _separate(self, words: list[str]) -> list[bytes]:
-        """Ids of each of several words of letters only, encoded as one text where their ends can be told."""
-        if not words or self._ends is None:
-            return self._whole(words)
-        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        own, ends = ids.tobytes(), (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
-        return [own[a:b] for a, b in zip([0, *ends], ends)]
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        if not self._by_word or any(s in text for s in self._special):
-            return self._whole([text])[0]
-        known = self._known
-        pieces = PIECE.findall(text)
-        new = [p for p in pieces if p not in known]
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = pieces
-            self._learn(new)
-        return b"".join([known[p] for p in pieces])
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces.
-
-        Punctuation after a letter is always a token of its own, so a word is encoded
-        once for all the signs that may follow it.
-        """
-        known, words, signs = self._known, [], []
-        for piece in pieces:
-            word = piece.rstrip(SIGNS)
-            if not word[-1:].isalpha():
-                word = piece
-            signs.append(piece[len(word):])
-            if self._folds:
-                word = word.strip(" ")
-                if word.isascii():
-                    word = word.lower()
-            words.append(word)
-        new = {w for w in {*words, *signs} if w not in known}
-        letters = [w for w in new if w.isalpha()]
-        known.update(zip(letters, self._separate(letters)))
-        rest = list(new.difference(letters))
-        known.update(zip(rest, self._whole(rest)))
-        for piece, word, sign in zip(pieces, words, signs):
-            known[piece] = known[word] + known[sign] if sign else known[word]
+    def _units(self, text: str) -> list[str]:
+        if not self._by_unit or any(s in text for s in self._special):
+            return [text]
+        if not self._folds:
+            return UNIT.findall(text)
+        # Only A-Z are folded here; the file's own rules do the rest.
+        folded = text.encode().lower().decode()
+        return [text] if any(s in folded for s in self._special) else WORD.findall(folded)
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        at = 0
+        while at < len(texts):
+            units, size = [], 0
+            while at < len(texts) and size < TOGETHER_CHARS:
+                units.append(self._units(texts[at]))
+                size, at = size + len(texts[at]), at + 1
+            found = self._memory.of(list(chain.from_iterable(units)))
+            yield from map(b"".join, parted(found, units))
 
 
 @lru_cache(maxsize=2)
@@ -151,6 +153,6 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         encoder = text_encoder(definition)
-        return pd.Series([encoder.encode(t or "") for t in texts], dtype="object")
+        return pd.Series(list(encoder.encode([t or "" for t in texts])), dtype="object")
 
     return encode(text)

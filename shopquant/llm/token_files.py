@@ -130,8 +130,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, id_col
         doc_ids, encoded, size = [], [], 0
         for batch in batches:
             begin = 0
-            for row, text in enumerate(batch.column("text")):
-                encoded.append(encoder.encode(text.as_py() or "") + end)
+            for row, ids in enumerate(encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
+                encoded.append(ids + end)
                 size += len(encoded[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield segment([*doc_ids, batch.column("id").slice(begin, row + 1 - begin)], encoded)

@@ -62,7 +62,7 @@ def test_fragments_join_in_any_order(tool):
             at = rng.randrange(len(parts) - 1)
             parts[at:at + 2] = [tool.join(parts[at], parts[at + 1])]
         sides = plain_tokens(tool, text)
-        assert tool.finish(parts[0]) == tool.close(data) == (plain_groups(sides).encode() if sides else None), text
+        assert tool.finish(parts[0]) == tool.close_all([data])[0] == (plain_groups(sides).encode() if sides else None), text
 
 
 @pytest.mark.parametrize("range_bytes, block_links", [(1 << 20, 1 << 20), (9, 10)])
