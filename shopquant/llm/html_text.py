@@ -3,7 +3,8 @@
 Markup is stripped into lines, one per block element.  Menus, footers, forms and
 other page furniture leave lines without text.  The length of text summed over a
 sliding window of lines surges where the article begins and dives where it ends;
-the text between is kept.  An element that looks like furniture but holds the
+the text between is kept, and with it shorter text that lies beside it in the same
+element, such as a last paragraph after an advert.  An element that looks like furniture but holds the
 article, such as a form around the whole page, is no furniture.
 
 ``article`` and ``main`` elements are a hint.  Where they hold most of the page's
@@ -39,6 +40,8 @@ ENDS_P = frozenset("""address article aside blockquote center dd details dialog
 #: Opening one of these ends the open elements named with it, unless a list or table has begun in them.
 ENDS_ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
               **dict.fromkeys(("thead", "tbody", "tfoot"), ("thead", "tbody", "tfoot"))}
+#: Blocks of text; those of one section lie side by side in another element.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption".split())
 LISTS = ("ul", "ol", "menu", "dl", "table")
 IN_HEAD = frozenset("base link meta noscript template".split())
 TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
@@ -77,7 +80,8 @@ class Outline:
     """The elements open at a place in the page, and the boxes: the page itself (0) and each furniture element."""
 
     def __init__(self) -> None:
-        self.stack = [("", 0, 0)]               # tag, box and outermost article or main element
+        self.stack = [("", 0, 0, 0)]            # tag, box, outermost article or main element, and section
+        self.sections = 0                       # elements that hold blocks of text
         self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.parents = [0]
         self.may_wrap = [True]                  # whether the box can turn out to hold the page's article
@@ -87,7 +91,7 @@ class Outline:
 
     def here(self) -> tuple[int, int]:
         """The box and the marked element we are in."""
-        _, box, element = self.stack[-1]
+        _, box, element, _ = self.stack[-1]
         return self.inline[3] if self.inline else box, element
 
     def _last(self, tags: tuple[str, ...]) -> int:
@@ -129,7 +133,8 @@ class Outline:
         elif furniture := _is_furniture(tag, attributes, element > 0):
             box = self._add_box(tag)
         self.places[tag].append(len(self.stack))
-        self.stack.append((tag, box, element))
+        self.sections += tag not in TEXT_BLOCKS
+        self.stack.append((tag, box, element, self.stack[-1][3] if tag in TEXT_BLOCKS else self.sections))
         return furniture
 
     def close(self, tag: str) -> None:
@@ -149,7 +154,7 @@ class Outline:
             return not self.inline[1]
         return False
 
-    def kept_boxes(self, lines: list[tuple[str, int, int]]) -> list[bool]:
+    def kept_boxes(self, lines: list[tuple[str, int, int, int]]) -> list[bool]:
         """Which boxes hold the page's article and so are no furniture.
 
         A box does if the page marks no article outside it but one inside, or if it
@@ -157,13 +162,13 @@ class Outline:
         an article above a long list of comments would.
         """
         own: list[list[int]] = [[] for _ in self.parents]
-        for text, _, box in lines:
+        for text, _, _, box in lines:
             own[box].append(len(text))
         sizes, articles = [sum(x) for x in own], list(self.articles)
         for box in range(len(own) - 1, 0, -1):
             sizes[self.parents[box]] += sizes[box]
             articles[self.parents[box]] += articles[box] * self.may_wrap[box]
-        peak = _fullest([len(text) for text, _, _ in lines])
+        peak = _fullest([len(text) for text, *_ in lines])
         around = _fullest(own[0])
         kept, marked = [True] + [False] * (len(own) - 1), list(self.articles)
         for box in range(1, len(own)):
@@ -176,14 +181,14 @@ class Outline:
         return kept
 
 
-def text_lines(page: str) -> list[tuple[str, int]]:
-    """The page's lines in order, each with the number of the ``article`` or ``main`` element it lies in, or 0.
+def text_lines(page: str) -> list[tuple[str, int, int]]:
+    """The page's lines in order, each with the number of the ``article`` or ``main`` element it lies in, or 0, and its section.
 
     Elements inside another such element have its number.
 
     Page furniture yields ``WINDOW`` empty lines, so it separates the text around it.
     """
-    lines: list[tuple[str, int, int]] = []      # with the box
+    lines: list[tuple[str, int, int, int]] = []     # with the box
     parts: list[str] = []
     outline = Outline()
 
@@ -192,10 +197,10 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         parts.clear()
         if line:
             box, element = outline.here()
-            lines.append((line, element, box))
+            lines.append((line, element, outline.stack[-1][3], box))
 
     def begin_furniture() -> None:
-        lines.extend([("", outline.here()[1], outline.here()[0])] * WINDOW)
+        lines.extend([("", outline.here()[1], 0, outline.here()[0])] * WINDOW)
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -230,19 +235,19 @@ def text_lines(page: str) -> list[tuple[str, int]]:
     end_line()
     kept = outline.kept_boxes(lines)
     # Furniture leaves its gap; an element that holds the article leaves its text.
-    return [(text, element) for text, element, box in lines
+    return [(text, element, section) for text, element, section, box in lines
             if (text and kept[box]) or (not text and not kept[box] and kept[outline.parents[box]])]
 
 
-def passages(lines: list[tuple[str, int]]) -> list[tuple[list[int], int, bool]]:
+def passages(lines: list[tuple[str, int, int]]) -> list[tuple[list[int], int, bool]]:
     """Runs of text between dives, each as the places of its lines, its fullest window and whether it is stray.
 
     Stray text lies outside the marked elements of a page that has most of its text in them.
     """
-    inside = sum(len(line) for line, element in lines if element)
-    trusted = 2 * inside > sum(len(line) for line, _ in lines)
+    inside = sum(len(line) for line, element, _ in lines if element)
+    trusted = 2 * inside > sum(len(line) for line, *_ in lines)
     flows: dict[int, list[int]] = {}            # a marked element doesn't interrupt the text around it
-    for i, (_, element) in enumerate(lines):
+    for i, (_, element, _) in enumerate(lines):
         flows.setdefault(min(element, 1) if trusted else element, []).append(i)
     found = []
     for element, places in flows.items():
@@ -267,6 +272,9 @@ def main_text(page: str | None) -> str:
     found = passages(lines)
     peak = max((fullest for _, fullest, _ in found), default=0)
     kept = [i for run, fullest, stray in found if fullest >= (STRAY_SURGE if stray else SURGE) * peak for i in run]
+    # Furniture only interrupts a section: short text beside the kept blocks belongs to them.
+    sections = {lines[i][2] for i in kept}
+    kept += [i for run, fullest, stray in found if not stray and fullest < SURGE * peak for i in run if lines[i][2] in sections]
     return "\n".join(lines[i][0] for i in sorted(kept))
 
 
