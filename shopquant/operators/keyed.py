@@ -14,10 +14,12 @@ one row per map task in the exchange, not a third of the data in one reducer.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from shopquant.session import list_dirs, path_exists
 
@@ -85,7 +87,8 @@ def merge_documents(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of all fully written versions, in order."""
     out = []
     for name in list_dirs(spark, root):
         m = _VERSION.match(name)
@@ -94,9 +97,14 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """A number above every version's, those that a stopped write left unfinished included."""
+    return max([int(m.group(1)) for name in list_dirs(spark, root) if (m := _VERSION.match(name))], default=0) + 1
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The newest fully written version of a keyed table, or None."""
-    v = _versions(spark, root)
+    v = complete_versions(spark, root)
     return v[-1] if v else None
 
 
@@ -115,9 +123,7 @@ def write_version(df: DataFrame, root: str) -> str:
     The previous version stays untouched, so a job may read it while writing the
     next one; readers switch once the new folder carries its ``_SUCCESS`` marker.
     """
-    spark = df.sparkSession
-    v = (current_version(spark, root) or 0) + 1
-    path = f"{root}/version={v:06d}"
+    path = f"{root}/version={next_version(df.sparkSession, root):06d}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -131,6 +137,49 @@ def upsert_table(spark: SparkSession, root: str, changes: DataFrame, keys: Seque
     return spark.read.parquet(path)
 
 
+class BucketedTable:
+    """A keyed table whose versions are stored in buckets of the key, sorted by it.
+
+    A load joins the changes to the stored rows bucket by bucket, so only the changes
+    are shuffled; the stored side is read, merged and written where it lies.  Every
+    version is a new folder under ``root``, which counts once it is complete.  All
+    versions of a table need the same number of buckets; one per few hundred megabytes
+    of rows keeps a bucket's merge within a task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, buckets: int = 200):
+        self.spark, self.root, self.schema, self.key, self.buckets = spark, root.rstrip("/"), schema, key, buckets
+
+    def _name(self, version: int) -> str:
+        return f"keyed_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}_{version}"
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current or a given version; empty before the first load."""
+        version = version or current_version(self.spark, self.root)
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        name = self._name(version)
+        if not self.spark.catalog.tableExists(name):        # written by an earlier session
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) "
+                           f"INTO {self.buckets} BUCKETS LOCATION '{self.root}/version={version:06d}'")
+        return self.spark.table(name)
+
+    def merged(self, changes: DataFrame) -> DataFrame:
+        """The stored rows with those of ``changes``, which has one row per key, in their place or added."""
+        if current_version(self.spark, self.root) is None:
+            return changes.select(self.schema.names).repartition(self.buckets, self.key)
+        return merge_documents(self.read(), changes.select(self.schema.names), self.key)
+
+    def upsert(self, changes: DataFrame, version: int | None = None) -> int:
+        """Write the table with ``changes`` as a new version and return its number."""
+        version = version or next_version(self.spark, self.root)
+        # Fewer partitions than buckets would put several buckets' rows in one task.
+        (self.merged(changes).write.bucketBy(self.buckets, self.key).sortBy(self.key)
+         .option("path", f"{self.root}/version={version:06d}").saveAsTable(self._name(version)))
+        return version
+
+
 def reset_table(spark: SparkSession, name: str, schema, root: str) -> DataFrame:
     """Drop and recreate the Parquet table ``name`` empty: an empty new version
     of the keyed table at ``root`` is written and the table points at it.  The

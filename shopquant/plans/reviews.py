@@ -48,7 +48,7 @@ def _score_units(c: Column) -> Column:
     return F.round(nan_to_null(c) * SCORE_SCALE).cast("bigint")
 
 
-def _mean_parts(cond: Column | None = None, suffix: str = "") -> list[Column]:
+def mean_parts(cond: Column | None = None, suffix: str = "") -> list[Column]:
     def only(c: Column) -> Column:
         return c if cond is None else F.when(cond, c)
     return [
@@ -71,7 +71,7 @@ def _means(suffix: str = "") -> list[Column]:
 
 def product_review_scores(store: DataFrame) -> DataFrame:
     """Mean sentiment, mean rating and review count per product (null product is a group)."""
-    return store.groupBy("product_id").agg(*_mean_parts()).select("product_id", *_means())
+    return store.groupBy("product_id").agg(*mean_parts()).select("product_id", *_means())
 
 
 def product_review_scores_recent(store: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -91,7 +91,11 @@ def review_leaderboards(store: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
     final small shuffle.
     """
     recent = is_recent(as_of, days)
-    agg = store.groupBy("product_id").agg(*_mean_parts(), *_mean_parts(recent, "_recent"))
+    return rank_products(store.groupBy("product_id").agg(*mean_parts(), *mean_parts(recent, "_recent")), k)
+
+
+def rank_products(agg: DataFrame, k: int = TOP) -> DataFrame:
+    """The four leaderboards from each product's sums and counts, all time and recent."""
     means = agg.select("product_id", *[c.alias(f"{c_name}") for c, c_name in zip(_means(), ("a_s", "a_r", "n"))],
                        *[c.alias(f"{c_name}") for c, c_name in zip(_means("_recent"), ("r_s", "r_r", "rn"))])
     reports = [("rating_all", "a_s", "a_r", "a_r", None), ("scores_all", "a_s", "a_r", "a_s", None),

@@ -73,6 +73,32 @@ def test_landing_restart_equals_batch(spark, sf001, tmp_folder):
     assert quarantined.count() == feeds.run_review_feed_quarantine(spark, sf001).count()
 
 
+def test_replayed_batches_and_large_lexicons_score_as_in_batch(spark, sf001, tmp_folder):
+    """60,000 words, a stop after the first batch's rows were written, and a restart."""
+    base = f"{tmp_folder}/large_lexicon"
+    os.makedirs(f"{base}/topic")
+    paths = _split_feed(spark, f"{sf001}/review_feed.parquet", f"{base}/parts", 2)
+    own = spark.read.parquet(f"{sf001}/sentiment_lexicon.parquet")
+    lexicon = own.unionByName(spark.range(60_000).select(
+        F.concat(F.lit("filler"), "id").alias("token"), F.lit(1.5).alias("valence"))).cache()
+    _stage(paths, f"{base}/topic", 0)
+
+    def drain():
+        for q in jobs.start_review_landing(spark, f"{base}/topic", lexicon, f"{base}/out", f"{base}/quarantine", f"{base}/chk"):
+            q.awaitTermination()
+
+    drain()
+    # As if the stop had come before the first batch was marked as done: it runs again.
+    for name in ("0", ".0.crc"):
+        shutil.move(f"{base}/chk/landing/commits/{name}", f"{base}/set-aside{name}")
+    _stage(paths, f"{base}/topic", 1)
+    drain()
+    attempts = spark.read.parquet(f"{base}/out").select("attempt").distinct().count()
+    assert attempts == 3
+    got, want = jobs.landing_view(spark, f"{base}/out"), jobs.run_review_feed_landing(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
 def test_landing_scores_match_batch_scorer(spark, sf001):
     landed = jobs.run_review_feed_landing(spark, sf001)
     lex = spark.read.parquet(f"{sf001}/sentiment_lexicon.parquet")
