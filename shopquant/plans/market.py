@@ -10,6 +10,7 @@ same way as CSV lines in the writer's field order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
@@ -22,7 +23,7 @@ from shopquant.operators.topk import top_k
 from shopquant.schemas import BAR_FIELDS, TICK_FIELDS, TICK_NUMERIC
 from shopquant.session import scratch_path, use_utc
 from shopquant.sources.files import EXACT_CSV_READ
-from shopquant.sources.tables import read_table
+from shopquant.sources.tables import publish, read_table
 
 BAR_TOPIC = "stockData"
 TICK_TOPIC = "realtimeStockData"
@@ -127,27 +128,28 @@ def _bar_reads() -> Column:
     return cond
 
 
+def _line_key(fields: Sequence[str]) -> Column:
+    """Tells landed lines apart by their text; null and empty fields are the same in a CSV file."""
+    return F.xxhash64(*[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in fields])
+
+
 def land_bar_messages(messages: DataFrame, root: str, max_rows_per_file: int = 10_000) -> None:
     """Land bar messages as CSV under the fetch day (``year=/month=/day=`` folders)
     with the consumer's header, at most ``max_rows_per_file`` rows per file.
 
-    Every message lands.  Below the day, a folder names the landing by its newest
-    fetch time, and one in it numbers the copies of a symbol and trading date from
-    the newest, so loading can tell which readable copy is the latest.
+    The header has no room for the fetch time, so ``<root>-fetched`` keeps the time of
+    every line, which tells loads the latest of several copies, whatever the order
+    they were landed in.  ``messages`` are read twice and should be stored.
     """
-    newest = messages.agg(F.date_format(F.max("fetched_at"), "yyyyMMddHHmmssSSS")).first()[0]
     f = split_csv_line(F.col("value"))
     rows = messages.select(
         "fetched_at", *[csv_field(f, i + 1).alias(name) for i, name in enumerate(LANDED_BAR_HEADER)])
-    rows = rows.withColumn("__key_day", F.substring(F.col(" Trading date"), 1, 10))
-    copies = Window.partitionBy("Symbol", "__key_day").orderBy(F.desc("fetched_at"), *LANDED_BAR_HEADER)
-    out = rows.withColumn("copy", F.row_number().over(copies)).select(
-        *LANDED_BAR_HEADER, F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month"),
-        F.dayofmonth("fetched_at").alias("day"), F.lit(newest).alias("landing"), "copy")
-    (out.write.mode("append")
+    rows.select("Symbol", _line_key(LANDED_BAR_HEADER).alias("line"), "fetched_at").write.mode("append").parquet(f"{root}-fetched")
+    (rows.select(*LANDED_BAR_HEADER, F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month"),
+                 F.dayofmonth("fetched_at").alias("day")).write.mode("append")
      .option("header", True).option("maxRecordsPerFile", max_rows_per_file)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .partitionBy("year", "month", "day", "landing", "copy").csv(root))
+     .partitionBy("year", "month", "day").csv(root))
 
 
 def read_landed_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -155,16 +157,13 @@ def read_landed_bars(spark: SparkSession, root: str) -> DataFrame:
     trading date, the latest fetched copy whose fields all read wins."""
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).csv(root))
-    renamed = raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in LANDED_TO_TABLE.items()],
-                         F.col("landing").cast("string").alias("landing"), "copy")
-    typed = renamed.select(
+    fetched = spark.read.parquet(f"{root}-fetched").groupBy("Symbol", "line").agg(F.max("fetched_at").alias("fetched_at"))
+    timed = raw.withColumn("line", _line_key(LANDED_BAR_HEADER)).join(fetched, ["Symbol", "line"], "left")
+    typed = timed.select(*[F.col(f"`{src}`").alias(dst) for src, dst in LANDED_TO_TABLE.items()], "fetched_at").select(
         "symbol", parse_date(F.substring("trading_date", 1, 10)).alias("trading_date"),
         *[parse_decimal(c).alias(c) for c in ("high", "low", "open", "close")],
-        parse_long("volume").alias("volume"),
-        "landing", (-F.col("copy")).alias("newness"))
-    typed = typed.where(_bar_reads())
-    return pick_per_key(typed, ["symbol", "trading_date"], ["landing", "newness"], latest=True).drop(
-        "landing", "newness")
+        parse_long("volume").alias("volume"), "fetched_at").where(_bar_reads())
+    return pick_per_key(typed, ["symbol", "trading_date"], ["fetched_at"], latest=True).drop("fetched_at")
 
 
 def read_backfill_bars(spark: SparkSession, path: str, order: list[Column] | None = None) -> DataFrame:
@@ -186,11 +185,15 @@ def read_backfill_bars(spark: SparkSession, path: str, order: list[Column] | Non
     return pick_per_key(typed, ["symbol", "trading_date"], rank_names, latest=True).select(*BAR_FIELDS)
 
 
-def bar_table_from_quotes(spark: SparkSession, payloads: DataFrame, lines: DataFrame, landing_root: str,
+def bar_table_from_quotes(spark: SparkSession, payloads: DataFrame, lines: DataFrame, topic_root: str, landing_root: str,
                           table_root: str, max_rows_per_file: int = 10_000) -> DataFrame:
-    """Publish bar messages, land them as dated CSV, load the landing into the keyed
-    bar table (upsert by symbol and trading date) and return the table."""
-    land_bar_messages(quote_messages(payloads, lines, "bars"), landing_root, max_rows_per_file)
+    """Publish bar messages to the topic folder at ``topic_root``, land what it holds as
+    dated CSV, load the landing into the keyed bar table (upsert by symbol and trading
+    date) and return the table.  With a message broker, ``start_bar_landing`` does the
+    middle step while the topic streams."""
+    publish(quote_messages(payloads, lines, "bars").withColumnRenamed("fetched_at", "timestamp"), topic_root)
+    published = spark.read.parquet(topic_root).select(F.col("timestamp").alias("fetched_at"), utf8_text("value").alias("value"))
+    land_bar_messages(published, landing_root, max_rows_per_file)
     bars = read_landed_bars(spark, landing_root)
     return upsert_table(spark, table_root, bars.select(*BAR_FIELDS), ["symbol", "trading_date"])
 
@@ -425,12 +428,12 @@ def run_quote_request_plan(spark: SparkSession, data_dir: str, day=DEFAULT_DAY)
 
 
 def _publish_and_read(spark: SparkSession, msgs: DataFrame, name: str, sink: str | None) -> DataFrame:
-    """Publish messages (unkeyed) and return them with their symbol and fetch time
-    (recomputed from the same inputs, so they equal what was published)."""
-    from shopquant.sources.tables import publish
+    """Publish messages (unkeyed) to a topic folder and return what it received, with symbol and fetch time."""
     sink = sink or scratch_path(spark, name)
-    publish(msgs.select("topic", F.lit(None).cast("binary").alias("key"), "value"), sink)
-    return msgs.select("symbol", "fetched_at", "topic", "value")
+    publish(msgs.select("topic", "value", F.col("fetched_at").alias("timestamp")), sink)
+    value = utf8_text("value")
+    return spark.read.parquet(sink).select(csv_field(split_csv_line(value), 1).alias("symbol"),
+                                           F.col("timestamp").alias("fetched_at"), "topic", value.alias("value"))
 
 
 def run_bar_quote_publish(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
@@ -446,9 +449,10 @@ def run_tick_quote_publish(spark: SparkSession, data_dir: str, sink: str | None
 def run_bar_table_from_quotes(spark: SparkSession, data_dir: str, landing_root: str | None = None,
                               table_root: str | None = None) -> DataFrame:
     payloads, lines = _tables(spark, data_dir, "quote_payloads", "symbol_lines")
+    topic_root = scratch_path(spark, "bar_topic")
     landing_root = landing_root or scratch_path(spark, "bar_landing")
     table_root = table_root or scratch_path(spark, "bar_table")
-    return bar_table_from_quotes(spark, payloads, lines, landing_root, table_root)
+    return bar_table_from_quotes(spark, payloads, lines, topic_root, landing_root, table_root)
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,17 +93,18 @@ def topic_batch(spark: SparkSession, source: str | Mapping[str, str]) -> DataFra
 
 def publish(messages: DataFrame, sink: str | Mapping[str, str]) -> None:
     """Publish messages (``topic``, ``key``, ``value`` as text or bytes), unkeyed
-    when ``key`` is null: to Kafka when ``sink`` holds Kafka options, else
-    appended to a folder of message files."""
+    when ``key`` is null: to Kafka when ``sink`` holds Kafka options, which gives
+    them their time, else appended to a folder of message files with their
+    ``timestamp``, if they have one."""
     value = F.col("value")
     if dict(messages.dtypes)["value"] == "string":
         value = F.encode(value, "UTF-8")
     key = F.col("key") if "key" in messages.columns else F.lit(None).cast("binary")
-    out = messages.select("topic", key.cast("binary").alias("key"), value.alias("value"))
     if isinstance(sink, Mapping):
-        out.write.format("kafka").options(**sink).save()
+        messages.select("topic", key.cast("binary").alias("key"), value.alias("value")).write.format("kafka").options(**sink).save()
     else:
-        out.write.mode("append").parquet(sink)
+        timed = ["timestamp"] if "timestamp" in messages.columns else []
+        messages.select("topic", key.cast("binary").alias("key"), value.alias("value"), *timed).write.mode("append").parquet(sink)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Cases the stored tables seldom hold: long chains, near-JSON text, bad newest messages, text like a null mark."""
 
 import datetime as dt
+from itertools import permutations
 
 import pytest
 
@@ -49,6 +50,17 @@ def test_unreadable_newest_bar_leaves_the_older(spark, tmp_folder):
     assert {r["symbol"]: r["open"] for r in read_landed_bars(spark, root).collect()} == {"AAA": 1.0, "BBB": 1.0}
 
 
+def test_latest_fetch_wins_whatever_the_order_of_landings(spark, tmp_folder):
+    def message(minute, price):
+        return dt.datetime(2024, 5, 30, 15, minute), f"AAA,{price},2,1,2,100,2024-05-30"
+    landings = [[message(1, 1), (dt.datetime(2024, 5, 30, 15, 10), "BBB,1,1,1,1,1,2024-05-30")], [message(8, 8)], [message(3, 3)]]
+    for k, order in enumerate(permutations(landings)):
+        root = f"{tmp_folder}/landing-order-{k}"
+        for rows in order:
+            land_bar_messages(spark.createDataFrame(rows, "fetched_at timestamp_ntz, value string"), root)
+        assert {r["symbol"]: r["open"] for r in read_landed_bars(spark, root).collect()} == {"AAA": 8.0, "BBB": 1.0}
+
+
 def test_text_like_a_null_mark_stays(spark, tmp_folder):
     rows = [("\\N",), (None,), ("",), ('a "b"',)]
     frame = spark.createDataFrame(rows, "t string").withColumn("n", F.lit("x"))

@@ -240,3 +240,10 @@ def test_sessions_survive_restarts(spark, sf001, tmp_folder):
                                 latest=False).awaitTermination()
     assert_same(jobs.click_sessions(jobs.current_rows(spark, f"{base}/out", "click_id", jobs.CLICK)), sf001,
                 jobs.CLICK_SESSIONS_SQL)
+
+
+def test_every_row_is_printed_in_slices(spark, capsys, monkeypatch):
+    monkeypatch.setattr(jobs, "PRINTED_ROWS", 10)
+    jobs.print_rows(spark.range(95).withColumn("text", F.lit("a | b")))
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[0] == "id | text" and sorted(lines[1:]) == sorted(f"{i} | a | b" for i in range(95))
