@@ -20,7 +20,7 @@ from shopquant.functions.text import review_text
 from shopquant.operators.spread import spread
 from shopquant.operators.topk import top_k, top_k_per_group
 from shopquant.schemas import REVIEW_TABLE_COLUMNS
-from shopquant.session import use_utc
+from shopquant.session import scratch_path, use_utc
 from shopquant.sources.tables import read_table
 
 SCORE_SCALE = 10_000           # scores carry four decimals
@@ -119,6 +119,18 @@ def review_product_history(store: DataFrame, product_id: str = "17", k: int = TO
     return ranked.select("rank", *REVIEW_TABLE_COLUMNS)
 
 
+def write_by_product(store: DataFrame, path: str, row_group_bytes: int = 16 << 20) -> None:
+    """Write reviews so that one product's history reads few row groups.
+
+    Rows are sorted by product, then time, which keeps the row groups' value ranges
+    narrow; Bloom filters tell which of the remaining ones lack a product.  A product
+    with very many reviews is spread over several files.
+    """
+    (store.repartitionByRange("product_id", "datetime_occured").sortWithinPartitions("product_id", "datetime_occured")
+     .write.option("parquet.block.size", row_group_bytes).option("parquet.bloom.filter.enabled#product_id", "true")
+     .option("parquet.bloom.filter.adaptive.enabled", "true").parquet(path))
+
+
 def review_store_preview(store: DataFrame, n: int = 10) -> DataFrame:
     """A few unchanged rows of the table for a quick look (which rows is open)."""
     return store.select(*REVIEW_TABLE_COLUMNS).limit(n)
@@ -266,6 +278,9 @@ SELECT * FROM (
   FROM review_store WHERE product_id = '17') WHERE rank <= 10
 """
 
+POPULAR_PRODUCT_HISTORY_SQL = REVIEW_PRODUCT_HISTORY_SQL.replace("'17'", """(
+    SELECT product_id FROM review_store WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT 1)""")
+
 USER_REVIEW_ACTIVITY_SQL = """
 SELECT user_id, count(*) AS reviews, count(DISTINCT product_id) AS products,
        avg(CASE WHEN isnan(star_rating) THEN NULL ELSE star_rating END) AS avg_rating,
@@ -317,6 +332,15 @@ def run_review_product_history(spark: SparkSession, data_dir: str, product_id: s
     return review_product_history(_store(spark, data_dir), product_id)
 
 
+def run_popular_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the reviews out by product and return the newest reviews of the most reviewed one."""
+    path = scratch_path(spark, "reviews-by-product")
+    write_by_product(_store(spark, data_dir), path)
+    laid_out = spark.read.parquet(path)
+    most = top_k(laid_out.where("product_id IS NOT NULL").groupBy("product_id").count(), [F.desc("count"), F.asc("product_id")], 1)
+    return review_product_history(laid_out, most.first()["product_id"])
+
+
 def run_review_store_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return review_store_preview(_store(spark, data_dir), n)
 
