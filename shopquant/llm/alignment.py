@@ -31,8 +31,8 @@ from shopquant.sources.tables import read_table
 RANGE_BYTES = 1 << 20
 TOGETHER_BYTES = 1 << 21   # texts aligned at a time
 MERGED = 16                 # neighbouring fragments merged by one task
-REMEMBERED = 400_000        # units whose groups a worker keeps; up to twice as many for a while
-BLOCK_LINKS = 1 << 21
+REMEMBERED = 250_000        # units whose groups a worker keeps; up to twice as many for a while
+BLOCK_LINKS = 1 << 20
 WRONG = b"?"                # stands for the groups of a unit that its tokens don't spell
 
 
@@ -253,13 +253,11 @@ _LINKS = {"block": "long", "ids": "array<string>", "n_a": "array<long>", "n_b":
           "n_links": "array<long>", "sha256": "array<string>", "links": "binary", "pairs": "array<long>", "times": "array<long>"}
 
 
-def _link_blocks(aligned: DataFrame, definition: str, model: bytes, block_links: int) -> DataFrame:
+def _link_blocks(aligned: DataFrame, reader: LinkReader, block_links: int) -> DataFrame:
     """Blocks of texts with their links, as numbers of pairs in the block's list of different pairs."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        tool = aligner(definition, model)
-        reader = LinkReader(tool.first_bytes, tool.second_bytes)
         block, ids, texts, size = TaskContext.get().partitionId() << 33, [], [], 0
 
         def finished() -> pa.RecordBatch:
@@ -311,7 +309,9 @@ def count_links(aligned: DataFrame, first_file: str, second_file: str, *, id_col
     ``groups_sha256``.  Rows without groups have zeros and an empty string.
     """
     named = aligned.select(F.col(id_col).cast("string").alias("id"), "groups")
-    blocks = materialized(_link_blocks(named, read_bytes(first_file).decode(), read_bytes(second_file), block_links), "token-links")
+    # The tasks that read links need the tokens' lengths only, not the tokenizers.
+    tool = aligner(read_bytes(first_file).decode(), read_bytes(second_file))
+    blocks = materialized(_link_blocks(named, LinkReader(tool.first_bytes, tool.second_bytes), block_links), "token-links")
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("at", "own")).select(
         "block", "at", F.col("own.pairs").alias("pair"), F.col("own.times").alias("times"))
     totals = materialized(pairs.groupBy("pair").agg(F.sum("times").alias("total")), "pair-counts")
