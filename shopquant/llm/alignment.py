@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopquant.llm.blocks import arrow_schema, ddl, from_planes, one_by_one, to_planes
 from shopquant.llm.encoding import UNIT, Memory, parted, read_bytes, tokenizer_file
-from shopquant.session import materialized
+from shopquant.session import materialized, scratch_path
 from shopquant.sources.tables import read_table
 
 RANGE_BYTES = 1 << 20
@@ -345,4 +345,7 @@ def run_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Align every document's tokens of the byte-level and the SentencePiece vocabulary and count their links."""
     files = [tokenizer_file(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return count_links(align_texts(docs, *files), *files)
+    # Stored in between, so that a task runs one Python worker at a time.
+    path = scratch_path(spark, "token-groups")
+    align_texts(docs, *files).write.option("compression", "zstd").parquet(path)
+    return count_links(spark.read.parquet(path), *files)
