@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopquant.llm.blocks import arrow_schema, ddl, from_planes, one_by_one, to_planes
+from shopquant.llm.blocks import arrow_schema, ddl, from_planes, one_by_one, small_batches, to_planes
 from shopquant.llm.encoding import UNIT, Memory, parted, read_bytes, tokenizer_file
 from shopquant.session import materialized, scratch_path
 from shopquant.sources.tables import read_table
@@ -311,7 +311,8 @@ def count_links(aligned: DataFrame, first_file: str, second_file: str, *, id_col
     named = aligned.select(F.col(id_col).cast("string").alias("id"), "groups")
     # The tasks that read links need the tokens' lengths only, not the tokenizers.
     tool = aligner(read_bytes(first_file).decode(), read_bytes(second_file))
-    blocks = materialized(_link_blocks(named, LinkReader(tool.first_bytes, tool.second_bytes), block_links), "token-links")
+    with small_batches(aligned.sparkSession):
+        blocks = materialized(_link_blocks(named, LinkReader(tool.first_bytes, tool.second_bytes), block_links), "token-links")
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("at", "own")).select(
         "block", "at", F.col("own.pairs").alias("pair"), F.col("own.times").alias("times"))
     totals = materialized(pairs.groupBy("pair").agg(F.sum("times").alias("total")), "pair-counts")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _TYPES = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "boolean": pa.bool_()}
 
@@ -33,6 +35,18 @@ def from_planes(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, length // size).T).reshape(-1).view(kind)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 1 << 24) -> Iterator[None]:
+    """Jobs run inside pass rows to Python in batches of about ``size`` bytes, where rows are large."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Single rows, since each may hold a whole block."""
     for batch in batches:
