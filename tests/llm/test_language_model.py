@@ -1,6 +1,7 @@
 """Text scores against the same probabilities worked out from plain counts."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from shopquant.llm.elias_fano import LARGEST, MonotoneSequence
-from shopquant.llm.language_model import score_texts
+from shopquant.llm.language_model import NgramTrie, TokenBlock, score_texts
 
 WEIGHTS = (3.0, 2.0)
 
@@ -68,6 +69,24 @@ def test_no_texts(spark):
     assert score_texts(docs, F.lit(True)).collect() == []
 
 
+def test_a_block_takes_few_bytes_a_token():
+    """An executor holds a block for each core, so the arrays of one must stay small."""
+    size, random = 1 << 19, np.random.default_rng(1)
+    words = (random.zipf(1.3, size) % 50_000).astype("<u4")
+    hashes = random.integers(0, 1 << 63, 50_000).astype("<u8")
+    tracemalloc.start()
+    try:
+        block = TokenBlock(words, hashes, np.array([size]), np.array([0]), np.array([True]))
+        trie = NgramTrie(block, 3)
+        counts = np.concatenate(trie.counts)
+        assert len(trie.keys(50)) == len(counts)
+        trie.score(counts, size, 50_000, WEIGHTS)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150 * size
+
+
 def test_context_helps_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = score_texts(docs, F.col("doc_id") % 5 != 0).where("not learnt")
