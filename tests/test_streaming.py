@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import shutil
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -247,3 +248,11 @@ def test_every_row_is_printed_in_slices(spark, capsys, monkeypatch):
     jobs.print_rows(spark.range(95).withColumn("text", F.lit("a | b")))
     lines = capsys.readouterr().out.splitlines()
     assert lines[0] == "id | text" and sorted(lines[1:]) == sorted(f"{i} | a | b" for i in range(95))
+
+
+def test_printed_rows_reach_the_driver_compressed(spark, sf001):
+    rows = jobs.parse_checkouts(spark.read.parquet(f"{sf001}/checkout_feed.parquet")).coalesce(1)
+    packed = jobs.packed_lines(rows).collect()
+    lines = "".join(zlib.decompress(p).decode() for p in packed)
+    assert lines == "".join(" | ".join(map(str, row)) + "\n" for row in rows.collect())
+    assert sum(map(len, packed)) < len(lines) / 2
