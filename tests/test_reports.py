@@ -47,6 +47,23 @@ def test_bursts_match_brute_force(spark):
     assert want and got == want
 
 
+def test_bursts_shuffle_reviews_once(spark):
+    """Rows keep their copies and empty fields; hours count to the microsecond, also across four-hour marks."""
+    hour, tick = dt.timedelta(hours=1), dt.timedelta(microseconds=1)
+    rows = []
+    for user, mark in (("a", dt.datetime(2024, 3, 1, 4)), ("b", dt.datetime(1969, 12, 31, 20)), ("", dt.datetime(2024, 3, 1))):
+        rows += [(user, mark + d) for d in (-hour - tick, -hour, -tick, -tick, 0 * tick, hour - tick, hour, 2 * hour, 5 * hour)]
+    rows += [("a", None), (None, rows[0][1]), (None, rows[0][1]), (None, None)]
+    marked = moderation.add_bursts(spark.createDataFrame(rows, "user_id string, datetime_occured timestamp_ntz"), 3)
+    size = {(u, t): sum(v == u and x is not None and t <= x <= t + hour for v, x in rows) if u is not None and t else 0
+            for u, t in rows}
+    want = [(u, t, size[u, t], any(v == u and k > 3 and s <= t <= s + hour for (v, s), k in size.items() if s and t))
+            for u, t in rows]
+    assert sorted(map(tuple, marked.collect()), key=str) == sorted(want, key=str)
+    assert {r[3] for r in want if r[2]} == {True, False}
+    assert marked.where("in_burst")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_column_types_come_from_every_line(spark):
     lines = ["h1\th2\th3\th4\th5", "1\t1\t2024-02-29\t\t9223372036854775808", "-2\t1.5e-3\t2024-03-01\t\t1", "3\t 5\t2024-02-30", "",
              "\t".join("x" * 16)]
